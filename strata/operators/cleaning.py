@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.dedup import latest_per_key
+
 log = logging.getLogger(__name__)
 
 Rule = Mapping[str, Any]
@@ -64,10 +66,15 @@ def _dropna(df: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _deduplicate(df: DataFrame, rule: Rule) -> DataFrame:
+    """One row per subset group: the smallest row by the remaining columns in table
+    order (NULLs first), so reruns keep the same row."""
     subset = rule.get("subset")
     if isinstance(subset, str):
         subset = [subset]
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+    if not subset:
+        return df.dropDuplicates()
+    others = [c for c in df.columns if c not in subset]
+    return latest_per_key(df, list(subset), [], tie_break=others)
 
 
 def _cast(df: DataFrame, rule: Rule) -> DataFrame:

@@ -57,7 +57,7 @@ def spark_rows(df, columns: list[str]):
     return normalise(df.select(*columns).collect())
 
 
-def assert_matches(df, source_dir: str, name: str, ignore=("_silver_timestamp", "_gold_timestamp", "_fact_timestamp")):
+def assert_matches(df, source_dir: str, name: str, ignore=("_silver_timestamp", "_gold_timestamp", "_fact_timestamp", "_transform_timestamp")):
     columns = [c for c in df.columns if c not in ignore]
     got = spark_rows(df, columns)
     want = oracle_rows(source_dir, name, columns)
