@@ -124,3 +124,30 @@ def run_parquet_prefix_ingest(spark: SparkSession, source_dir: str) -> DataFrame
     prefix = f"{source_dir.rstrip('/')}/api_events.parquet"
     ingest_prefix(spark, prefix, path, "parquet")
     return read_table(spark, path).select(*schema(BRONZE_EVENTS_DDL).fieldNames())
+
+
+def flatten_payload(events: DataFrame) -> DataFrame:
+    """Nested fields the typed event columns lack, recovered from the raw JSON payload.
+
+    A missing field, a field of another JSON type, or a NULL or malformed payload
+    gives NULL; error text is kept whole.
+    """
+    from strata.functions.columns import iso_timestamp
+    from strata.functions.schemas import PAYLOAD_DDL
+    from strata.streaming.kafka import json_object
+
+    p = json_object(F.col("payload"), PAYLOAD_DDL)
+    parsed = events.select("event_id", "_ingest_timestamp", p.alias("__p"))
+    return parsed.select(
+        "event_id", "_ingest_timestamp",
+        F.col("__p.usage.prompt_tokens").alias("prompt_tokens"),
+        F.col("__p.usage.completion_tokens").alias("completion_tokens"),
+        F.col("__p.client.sdk").alias("client_sdk"),
+        F.col("__p.client.version").alias("client_version"),
+        F.col("__p.error.message").alias("error_message"),
+        iso_timestamp(F.col("__p.timestamp")).alias("payload_time"),
+    )
+
+
+def run_flatten_event_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flatten_payload(read_landed(spark, source_dir, "api_events"))

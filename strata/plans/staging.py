@@ -100,3 +100,28 @@ def run_stg_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg_users(read_landed(spark, source_dir, "user_records"))
+
+
+def load_events_incremental(staged: DataFrame, path: str):
+    """Append staged events newer than the newest event time already loaded.
+
+    The mark is the target's largest ``event_timestamp``; late events at or below it
+    are not loaded, and rows already written are never changed (an upsert by key is
+    the alternative when corrections must replace earlier rows).
+    """
+    from strata.sinks.tables import load_high_water_mark
+
+    return load_high_water_mark(staged, path, "event_timestamp", partition_by=["event_date"])
+
+
+def upsert_users(raw_batch: DataFrame, path: str, now: Column | None = None):
+    """Merge one batch of raw user rows into the staging users table by user_id.
+
+    Each key keeps the row ``stg_users`` would rank first among the stored row and the
+    batch's rows; reapplying a batch changes nothing.
+    """
+    from strata.sinks.merge import upsert
+
+    cleaned = normalise_users(raw_batch, now)
+    return upsert(cleaned, path, "user_id", user_version_order(),
+                  tie_break=[c for c in USER_TIE_BREAK if c in cleaned.columns])

@@ -37,7 +37,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name == "_SUCCESS" or "=" in name or not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def is_streaming_sink(spark: SparkSession, path: str) -> bool:

@@ -57,7 +57,12 @@ def spark_rows(df, columns: list[str]):
     return normalise(df.select(*columns).collect())
 
 
-def assert_matches(df, source_dir: str, name: str, ignore=("_silver_timestamp", "_gold_timestamp", "_fact_timestamp", "_transform_timestamp")):
+# Columns stamped with processing time, which differ between any two runs.
+PROCESSING_TIME = ("_silver_timestamp", "_gold_timestamp", "_fact_timestamp", "_transform_timestamp",
+                   "_ingest_time", "processed_at")
+
+
+def assert_matches(df, source_dir: str, name: str, ignore=PROCESSING_TIME):
     columns = [c for c in df.columns if c not in ignore]
     got = spark_rows(df, columns)
     want = oracle_rows(source_dir, name, columns)
