@@ -25,14 +25,20 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _floor_to(micros: Column, unit: int) -> Column:
+    """Largest multiple of ``unit`` not above ``micros``, in exact integer arithmetic."""
+    return micros - F.pmod(micros, F.lit(unit))
+
+
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp; NULL stays NULL."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / MICROS_PER_DAY).cast("int"))
+    days = (_floor_to(F.unix_micros(col(ts)), MICROS_PER_DAY) / MICROS_PER_DAY).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_hour(ts: str | Column) -> Column:
     """Timestamp truncated to the start of its UTC hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(_floor_to(F.unix_micros(col(ts)), MICROS_PER_HOUR))
 
 
 def date_key(d: str | Column) -> Column:
@@ -44,7 +50,8 @@ def date_key(d: str | Column) -> Column:
 def hour_key(ts: str | Column) -> Column:
     """yyyymmddhh integer of a timestamp's UTC hour."""
     ts = col(ts)
-    hour_of_day = F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR)
+    within_day = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    hour_of_day = (_floor_to(within_day, MICROS_PER_HOUR) / MICROS_PER_HOUR).cast("long")
     return (date_key(utc_date(ts)).cast("long") * 100 + hour_of_day).cast("int")
 
 
