@@ -359,3 +359,37 @@ def run_fact_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return surrogate_keys(read_landed(spark, source_dir, "api_events"))
+
+
+def dim_date(days: DataFrame, fiscal_start_month: int = 1) -> DataFrame:
+    """Calendar dimension for a DataFrame of DATE values in column ``date_value``.
+
+    Sunday is day 1; weeks are ISO weeks; the fiscal quarter is ``FYyyyy-Qn``, named
+    for the calendar year the fiscal year ends in.
+    """
+    d = F.col("date_value")
+    fiscal_index = F.pmod(F.month(d) - fiscal_start_month, F.lit(12))
+    fiscal_year = F.year(d) + F.when((F.lit(fiscal_start_month) > 1) & (F.month(d) >= fiscal_start_month), 1).otherwise(0)
+    return days.select(
+        date_key(d).alias("date_key"), d.alias("date_value"),
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.date_format(d, "MMMM").alias("month_name"),
+        F.weekofyear(d).alias("week_of_year"),
+        F.dayofweek(d).alias("day_of_week"),
+        F.date_format(d, "EEEE").alias("day_name"),
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"),
+        (F.dayofmonth(d) == 1).alias("is_month_start"),
+        (d == F.last_day(d)).alias("is_month_end"),
+        F.format_string("FY%d-Q%d", fiscal_year, (F.floor(fiscal_index / 3) + 1).cast("int")).alias("fiscal_quarter"),
+    )
+
+
+def event_day_span(events: DataFrame) -> DataFrame:
+    """Every day from the first to the last event date (one row per day)."""
+    bounds = events.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
+    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date_value"))
+
+
+def run_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = read_landed(spark, source_dir, "api_events").select(utc_date("event_timestamp").alias("event_date"))
+    return dim_date(event_day_span(events))
