@@ -25,7 +25,7 @@ def write_daily_usage_metrics(events: DataFrame, path: str):
 def run_zorder_table(spark: SparkSession, source_dir: str) -> DataFrame:
     path = run_folder(spark, "daily_usage_metrics")
     write_daily_usage_metrics(stg_events(read_landed(spark, source_dir, "api_events")), path)
-    zorder_table(spark, path, DAILY_USAGE_ZORDER, partition_by=["event_date"])
+    zorder_table(spark, path, DAILY_USAGE_ZORDER, partition_by=["event_date"], files_per_partition=4)
     return read_table(spark, path).select(*daily_usage_metrics_columns())
 
 

@@ -99,18 +99,26 @@ def zorder_table(
     path: str,
     columns: Sequence[str],
     partition_by: Sequence[str] = (),
-    num_files: int | None = None,
+    rows_per_file: int = 1_000_000,
+    files_per_partition: int | None = None,
 ) -> WriteResult:
-    """Rewrite a table so rows close in all ``columns`` at once share files."""
+    """Rewrite a table so rows close in all ``columns`` at once share files.
+
+    Files are ranges of (partition columns, Z-value): about ``rows_per_file`` rows
+    each, or ``files_per_partition`` files per partition value when that is given.
+    """
     rows = _pinned(spark, path)
     cols = rows.columns
-    if num_files is None:
-        num_files = max(1, rows.rdd.getNumPartitions())
+    if files_per_partition is not None:
+        values = rows.select(*partition_by).distinct().count() if partition_by else 1
+        num_files = max(1, files_per_partition * values)
+    else:
+        num_files = max(1, -(-rows.count() // rows_per_file))
     z = zorder_frame(rows, columns)
     ordered = (z.repartitionByRange(num_files, *[F.col(p) for p in partition_by], F.col("__z"))
                .sortWithinPartitions(*partition_by, "__z")
                .select(*cols))
-    return write_table(ordered, path, mode="overwrite", partition_by=partition_by)
+    return write_table(ordered, path, mode="overwrite", partition_by=partition_by, rebalance=False)
 
 
 def write_clustered(
@@ -121,12 +129,13 @@ def write_clustered(
     partition_by: Sequence[str] = (),
 ) -> WriteResult:
     """Write range-partitioned and sorted on ``cluster_by``: each file covers a narrow,
-    non-overlapping key range."""
+    non-overlapping key range. With ``partition_by``, ranges run over the partition
+    columns first, so each file lies in one partition folder."""
     if num_files is None:
         num_files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(num_files, *[F.col(c).asc_nulls_first() for c in cluster_by])
-               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cluster_by]))
-    return write_table(ordered, path, mode="overwrite", partition_by=partition_by)
+    order = [F.col(c).asc_nulls_first() for c in list(partition_by) + list(cluster_by)]
+    ordered = df.repartitionByRange(num_files, *order).sortWithinPartitions(*order)
+    return write_table(ordered, path, mode="overwrite", partition_by=partition_by, rebalance=False)
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> str:
