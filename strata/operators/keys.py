@@ -6,6 +6,9 @@ and pinned with a reliable checkpoint so that every later pass sees the same ran
 boundaries. Each range then counts its rows; a running sum over those counts (one
 row per range, so its size is bounded by the partition count) gives each range its
 starting offset, and a row's key is its offset plus its position in the range.
+
+An input whose counted size is at most ``SINGLE_TASK_ROWS`` is numbered by one ordered
+window instead: one task sorts it, which costs less than the extra jobs above.
 """
 
 from __future__ import annotations
@@ -19,12 +22,16 @@ from strata.session import shared_dir
 
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
+# Largest input numbered in a single task (checked with a count before choosing).
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def dense_keys(
     df: DataFrame,
     order_cols: Sequence[str],
     key_name: str,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Number the rows 1..N in ascending ``order_cols`` (NULLs first), key column first.
 
@@ -32,10 +39,13 @@ def dense_keys(
     distinct keys in an arbitrary order. Strings compare by UTF-8 bytes.
     """
     spark = df.sparkSession
+    ordering = [F.col(c).asc_nulls_first() for c in order_cols]
+    if single_task_rows > 0 and df.count() <= single_task_rows:
+        key = F.row_number().over(Window.orderBy(*ordering)).cast("long").alias(key_name)
+        return df.select(key, *[F.col(c) for c in df.columns])
     shared_dir(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordering = [F.col(c).asc_nulls_first() for c in order_cols]
     pinned = (df.repartitionByRange(num_partitions, *ordering)
               .sortWithinPartitions(*ordering)
               .checkpoint(eager=True))

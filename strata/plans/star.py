@@ -304,10 +304,20 @@ def surrogate_keys(events: DataFrame) -> DataFrame:
 
 # Jobs over the landed tables -------------------------------------------------------
 
-def silver_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(clean_users, clean_events) built from the landed tables."""
+def silver_inputs(spark: SparkSession, source_dir: str, pin: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(clean_users, clean_events) built from the landed tables.
+
+    With ``pin`` the silver events are materialised once with a reliable checkpoint
+    (as the pipeline's silver table would be), so a fact that reads them in several
+    branches does not repeat the deduplication shuffle for each.
+    """
+    from strata.session import shared_dir
+
     users = clean_users(stg_users(read_landed(spark, source_dir, "user_records")))
     events = clean_events(stg_events(read_landed(spark, source_dir, "api_events")), users)
+    if pin:
+        shared_dir(spark)
+        events = events.checkpoint(eager=True)
     return users, events
 
 
@@ -324,12 +334,12 @@ def run_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_fact_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, events = silver_inputs(spark, source_dir)
+    _, events = silver_inputs(spark, source_dir, pin=True)
     return fact_daily_usage(events, run_dim_models(spark, source_dir))
 
 
 def run_fact_daily_usage_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, events = silver_inputs(spark, source_dir)
+    _, events = silver_inputs(spark, source_dir, pin=True)
     return fact_daily_usage(events, run_dim_models(spark, source_dir), by_user=True)
 
 

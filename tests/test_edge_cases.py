@@ -136,8 +136,10 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
     expected = {r.k: r.n for r in df.select("k", F.row_number().over(Window.orderBy(F.col("k").asc_nulls_first()))
                                             .alias("n")).collect()}
     for parts in (1, 3, 16):
-        got = {r.k: r.key for r in dense_keys(df.repartition(5), ["k"], "key", num_partitions=parts).collect()}
-        assert got == expected
+        ranged = dense_keys(df.repartition(5), ["k"], "key", num_partitions=parts, single_task_rows=0)
+        assert {r.k: r.key for r in ranged.collect()} == expected
+    single = dense_keys(df.repartition(5), ["k"], "key")
+    assert {r.k: r.key for r in single.collect()} == expected
 
 
 def test_dim_users_without_events(spark):
