@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import bounded_broadcast
 from strata.operators.keys import dense_keys
 from strata.session import shared_dir
-from strata.sinks.tables import WriteResult, is_streaming_sink, read_table, write_table
+from strata.sinks.tables import ExclusiveWriter, WriteResult, is_streaming_sink, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +57,10 @@ def compact_table(spark: SparkSession, path: str, partition_by: Sequence[str] =
     skewed ones to the advisory partition size, so a hot day is written by several
     tasks while quiet days end in one file.
     """
-    rows = _pinned(spark, path)
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows.hint("rebalance")
-    return write_table(balanced, path, mode="overwrite", partition_by=partition_by)
+    with ExclusiveWriter(spark, path):
+        rows = _pinned(spark, path)
+        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows.hint("rebalance")
+        return write_table(balanced, path, mode="overwrite", partition_by=partition_by)
 
 
 def _interleave(ranks: Sequence[Column], bits: int = Z_BITS) -> Column:
@@ -107,6 +108,11 @@ def zorder_table(
     Files are ranges of (partition columns, Z-value): about ``rows_per_file`` rows
     each, or ``files_per_partition`` files per partition value when that is given.
     """
+    with ExclusiveWriter(spark, path):
+        return _zorder(spark, path, columns, partition_by, rows_per_file, files_per_partition)
+
+
+def _zorder(spark, path, columns, partition_by, rows_per_file, files_per_partition) -> WriteResult:
     rows = _pinned(spark, path)
     cols = rows.columns
     if files_per_partition is not None:

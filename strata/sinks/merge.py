@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.session import shared_dir
-from strata.sinks.tables import WriteResult, read_table, table_exists, write_table
+from strata.sinks.tables import ExclusiveWriter, WriteResult, read_table, table_exists, write_table
 
 BUCKET_COLUMN = "_key_bucket"
 DEFAULT_BUCKETS = 64
@@ -42,6 +42,11 @@ def upsert(
     """
     spark = batch.sparkSession
     shared_dir(spark)
+    with ExclusiveWriter(spark, path):
+        return _merge(spark, batch, path, key, order_by, tie_break, buckets)
+
+
+def _merge(spark, batch, path, key, order_by, tie_break, buckets) -> WriteResult:
     incoming = batch.withColumn(BUCKET_COLUMN, key_bucket(key, buckets)).withColumn("__stored", F.lit(0))
     if table_exists(spark, path):
         stored = read_table(spark, path)

@@ -134,6 +134,30 @@ def load_high_water_mark(
     return write_table(rows, path, mode="append", partition_by=partition_by)
 
 
+class ExclusiveWriter:
+    """A lock file created atomically beside a table folder, removed when the write ends.
+
+    Rewrites without a transaction log are safe only with one writer per table; a
+    second writer finds the lock and stops before touching the table. The lock sits
+    next to the folder (``_<table>.writer.lock``), so an overwrite of the folder
+    leaves it in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        table = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+        self.lock = jvm.org.apache.hadoop.fs.Path(table.getParent(), f"_{table.getName()}.writer.lock")
+        self.fs = self.lock.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def __enter__(self):
+        if not self.fs.createNewFile(self.lock):
+            raise RuntimeError(f"another writer holds {self.lock.toString()}")
+        return self
+
+    def __exit__(self, *exc):
+        self.fs.delete(self.lock, False)
+
+
 def stamp(df: DataFrame, **columns: Column) -> DataFrame:
     """Add lineage columns (e.g. ``_ingest_timestamp=F.current_timestamp()``)."""
     return df.withColumns(columns)

@@ -236,3 +236,36 @@ def test_dense_keys_on_landed_users_are_dense(spark):
     keyed = dense_keys(read_landed(spark, SRC, "api_events").select("user_id").distinct(), ["user_id"], "k")
     ks = sorted(r.k for r in keyed.collect())
     assert ks == list(range(1, len(ks) + 1))
+
+
+def test_fail_mode_gate_stops_the_write(spark, scratch):
+    from strata.operators.quality import QualityError
+    from strata.plans.checks import write_gated
+    from strata.sinks.tables import table_exists
+
+    users = stg_users(read_landed(spark, SRC, "user_records"))
+    path = f"{scratch}/gated"
+    try:
+        write_gated(users, path, on_failure="fail")
+        raise AssertionError("fail mode wrote a table with failed expectations")
+    except QualityError:
+        pass
+    assert not table_exists(spark, path)
+    report, written = write_gated(users, path, on_failure="warn")
+    assert written.rows_written == users.count()
+    assert report.where(~F.col("success")).count() > 0
+
+
+def test_constraints_pass_on_silver_and_fail_on_raw(spark):
+    from strata.operators.quality import QualityError
+    from strata.plans.checks import constraint_violations
+    from strata.plans.star import check_and_enforce, clean_events_constraints, clean_users_constraints
+
+    users, events = silver_inputs(spark, SRC)
+    check_and_enforce(clean_events_constraints(events))
+    check_and_enforce(clean_users_constraints(users))
+    try:
+        check_and_enforce(constraint_violations(read_landed(spark, SRC, "api_events")))
+        raise AssertionError("raw events passed the silver constraints")
+    except QualityError:
+        pass
