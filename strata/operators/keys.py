@@ -7,8 +7,11 @@ boundaries. Each range then counts its rows; a running sum over those counts (on
 row per range, so its size is bounded by the partition count) gives each range its
 starting offset, and a row's key is its offset plus its position in the range.
 
-An input whose counted size is at most ``SINGLE_TASK_ROWS`` is numbered by one ordered
-window instead: one task sorts it, which costs less than the extra jobs above.
+The input is usually an aggregate over far larger data (a dimension built from all
+events), so it is pinned once with a reliable checkpoint first: the count, the range
+sampling and the numbering then read the pinned rows instead of recomputing it. An
+input whose count is at most ``SINGLE_TASK_ROWS`` is numbered by one ordered window:
+one task sorts it, which costs less than the extra jobs of the ranged path.
 """
 
 from __future__ import annotations
@@ -39,14 +42,16 @@ def dense_keys(
     distinct keys in an arbitrary order. Strings compare by UTF-8 bytes.
     """
     spark = df.sparkSession
+    shared_dir(spark)
+    columns = df.columns
     ordering = [F.col(c).asc_nulls_first() for c in order_cols]
-    if single_task_rows > 0 and df.count() <= single_task_rows:
+    rows = df.checkpoint(eager=True)
+    if single_task_rows > 0 and rows.count() <= single_task_rows:
         key = F.row_number().over(Window.orderBy(*ordering)).cast("long").alias(key_name)
-        return df.select(key, *[F.col(c) for c in df.columns])
-    shared_dir(spark)
+        return rows.select(key, *[F.col(c) for c in columns])
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pinned = (df.repartitionByRange(num_partitions, *ordering)
+    pinned = (rows.repartitionByRange(num_partitions, *ordering)
               .sortWithinPartitions(*ordering)
               .checkpoint(eager=True))
     located = (pinned
@@ -60,4 +65,4 @@ def dense_keys(
                .select("__strata_part", "__strata_offset"))
     keyed = located.join(F.broadcast(offsets), "__strata_part")
     key = (F.col("__strata_offset") + F.col("__strata_pos") + 1).cast("long").alias(key_name)
-    return keyed.select(key, *[F.col(c) for c in df.columns])
+    return keyed.select(key, *[F.col(c) for c in columns])
