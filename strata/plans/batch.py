@@ -141,6 +141,76 @@ def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.da
     return run
 
 
+def star_schema_refresh(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date = DEFAULT_AS_OF) -> BatchRun:
+    """Silver dimensions and events, then the gold star schema, each with its layout.
+
+    Silver tables are checked against their constraints before they are written (a
+    violation stops the run); gold facts read the written silver tables and are
+    range-clustered on their declared keys.
+    """
+    from strata.plans.star import (
+        agg_hourly_metrics,
+        clean_events,
+        clean_events_constraints,
+        clean_users,
+        clean_users_constraints,
+        dim_date,
+        dim_user_360,
+        event_day_span,
+        fact_daily_usage,
+        fact_sessions,
+    )
+
+    run = BatchRun()
+    p = lake.path
+
+    def silver():
+        models = dim_models(read_landed(spark, source_dir, "model_catalog"))
+        check_and_enforce(dim_models_constraints(models))
+        run.rows.append(("dim_models", write_table(models, p("silver", "dim_models")).rows_written))
+        users = clean_users(stg_users(read_landed(spark, source_dir, "user_records")))
+        check_and_enforce(clean_users_constraints(users))
+        run.rows.append(("clean_users", write_table(users, p("silver", "clean_users")).rows_written))
+        events = clean_events(stg_events(read_landed(spark, source_dir, "api_events")),
+                              read_table(spark, p("silver", "clean_users")))
+        check_and_enforce(clean_events_constraints(events))
+        run.rows.append(("clean_events", write_table(events, p("silver", "clean_events"),
+                                                     partition_by=["event_date"]).rows_written))
+        dates = dim_date(event_day_span(read_table(spark, p("silver", "clean_events"))))
+        run.rows.append(("dim_date", write_table(dates, p("silver", "dim_date")).rows_written))
+
+    def gold():
+        events = read_table(spark, p("silver", "clean_events"))
+        users = read_table(spark, p("silver", "clean_users"))
+        models = read_table(spark, p("silver", "dim_models"))
+        layouts = [
+            ("fact_daily_usage", fact_daily_usage(events, models), ["date_key", "model_key"]),
+            ("fact_daily_usage_by_user", fact_daily_usage(events, models, by_user=True), ["date_key", "model_key"]),
+            ("fact_sessions", fact_sessions(events), ["date_key", "user_key"]),
+            ("dim_user_360", dim_user_360(users, events, as_of), ["user_key"]),
+            ("agg_hourly_metrics", agg_hourly_metrics(events, models), ["hour_key"]),
+        ]
+        for name, df, cluster in layouts:
+            run.rows.append((name, write_clustered(df, p("gold", name), cluster).rows_written))
+
+    with RunLock(spark, lake, "_star_schema.lock"):
+        for name, stage in (("silver", silver), ("gold", gold)):
+            try:
+                stage()
+            except Exception as err:  # the run stops at the first failed stage
+                log.error("stage %s failed: %s", name, err)
+                run.failed_stage, run.error = name, str(err)
+                break
+    return run
+
+
+def run_star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = star_schema_refresh(spark, source_dir, Lake(run_folder(spark, "star")))
+    if run.failed_stage:
+        raise RuntimeError(f"star schema refresh stopped at {run.failed_stage}: {run.error}")
+    return run_report(spark, run)
+
+
 def run_report(spark: SparkSession, run: BatchRun) -> DataFrame:
     return spark.createDataFrame(run.rows, "table_name string, rows_written bigint")
 
