@@ -189,11 +189,12 @@ def test_fetch_pages_on_executors(spark, scratch):
 
 
 def _capture_parts(scratch):
-    """Broker records split into two capture files by offset parity."""
+    """Broker records split into two capture files: those before 10 April, then the rest."""
     table = pq.read_table(os.path.join(SRC, "event_messages.parquet"))
     rows = table.to_pylist()
-    first = [r for r in rows if r["offset"] % 2 == 0]
-    second = [r for r in rows if r["offset"] % 2 == 1]
+    cut = dt.datetime(2025, 4, 10, tzinfo=dt.timezone.utc)
+    first = [r for r in rows if r["timestamp"] < cut]
+    second = [r for r in rows if r["timestamp"] >= cut]
     folder = os.path.join(scratch, "capture")
     os.makedirs(folder)
     return folder, table.schema, first, second
