@@ -14,7 +14,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import gate, validation_report
@@ -62,6 +62,7 @@ class BatchRun:
     rows: list[tuple[str, int]] = field(default_factory=list)
     failed_stage: str | None = None
     error: str | None = None
+    left_out: dict[str, int] = field(default_factory=dict)
 
 
 class RunLock:
@@ -183,15 +184,25 @@ def star_schema_refresh(spark: SparkSession, source_dir: str, lake: Lake, as_of:
         events = read_table(spark, p("silver", "clean_events"))
         users = read_table(spark, p("silver", "clean_users"))
         models = read_table(spark, p("silver", "dim_models"))
+        seen = {name: Observation(name) for name in
+                ("fact_daily_usage", "fact_daily_usage_by_user", "fact_sessions", "agg_hourly_metrics")}
         layouts = [
-            ("fact_daily_usage", fact_daily_usage(events, models), ["date_key", "model_key"]),
-            ("fact_daily_usage_by_user", fact_daily_usage(events, models, by_user=True), ["date_key", "model_key"]),
-            ("fact_sessions", fact_sessions(events), ["date_key", "user_key"]),
+            ("fact_daily_usage", fact_daily_usage(events, models, observation=seen["fact_daily_usage"]),
+             ["date_key", "model_key"]),
+            ("fact_daily_usage_by_user", fact_daily_usage(events, models, by_user=True,
+                                                          observation=seen["fact_daily_usage_by_user"]),
+             ["date_key", "model_key"]),
+            ("fact_sessions", fact_sessions(events, observation=seen["fact_sessions"]), ["date_key", "user_key"]),
             ("dim_user_360", dim_user_360(users, events, as_of), ["user_key"]),
-            ("agg_hourly_metrics", agg_hourly_metrics(events, models), ["hour_key"]),
+            ("agg_hourly_metrics", agg_hourly_metrics(events, models, observation=seen["agg_hourly_metrics"]),
+             ["hour_key"]),
         ]
         for name, df, cluster in layouts:
             run.rows.append((name, write_clustered(df, p("gold", name), cluster).rows_written))
+            if name in seen:
+                metrics = seen[name].get
+                run.left_out[name] = int(next(iter(metrics.values()), 0) or 0)
+                log.info("%s left out %d events", name, run.left_out[name])
 
     with RunLock(spark, lake, "_star_schema.lock"):
         for name, stage in (("silver", silver), ("gold", gold)):

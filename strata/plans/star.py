@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
@@ -129,10 +129,11 @@ def model_lookup(dims: DataFrame) -> DataFrame:
     return bounded_broadcast(dims.groupBy("model_id").agg(F.min("model_key").alias("model_key")))
 
 
-def with_model_key(events: DataFrame, dims: DataFrame, metric_name: str) -> DataFrame:
-    """Inner lookup of model_key; events without a model row are counted as an observed metric."""
+def with_model_key(events: DataFrame, dims: DataFrame, observation: str | Observation) -> DataFrame:
+    """Inner lookup of model_key; events without a model row are counted, in the same
+    pass, as the observed metric ``unmatched_events`` and left out."""
     looked = lookup_key(events, model_lookup(dims), [("model", "model_id")], "model_key")
-    observed = looked.observe(metric_name, count_where(F.col("model_key").isNull()).alias("unmatched_events"))
+    observed = looked.observe(observation, count_where(F.col("model_key").isNull()).alias("unmatched_events"))
     return observed.where(F.col("model_key").isNotNull())
 
 
@@ -151,6 +152,7 @@ def fact_daily_usage(
     dims: DataFrame,
     by_user: bool = False,
     now: Column | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Daily usage fact per (date_key, model_key, tenant_id[, user_key]).
 
@@ -159,7 +161,7 @@ def fact_daily_usage(
     first day, both far smaller than the events.
     """
     first_day = events.groupBy("user_id").agg(F.min("event_date").alias("__first_day"))
-    matched = with_model_key(events, dims, "fact_daily_usage_unmatched" + ("_by_user" if by_user else ""))
+    matched = with_model_key(events, dims, observation or ("fact_daily_usage_unmatched" + ("_by_user" if by_user else "")))
     matched = matched.withColumn("date_key", date_key("event_date"))
     keys = ["date_key", "model_key", "tenant_id"] + (["user_key"] if by_user else [])
     lat = percentiles("latency_ms", [0.5, 0.95, 0.99])
@@ -201,10 +203,11 @@ def fact_daily_usage(
     )
 
 
-def fact_sessions(events: DataFrame, now: Column | None = None) -> DataFrame:
-    """One row per (session_id, user_key); events without a user key are counted and left out."""
+def fact_sessions(events: DataFrame, now: Column | None = None, observation: Observation | None = None) -> DataFrame:
+    """One row per (session_id, user_key); events without a user key are counted (observed
+    metric ``unkeyed_events``) and left out."""
     in_session = events.where(F.col("session_id").isNotNull())
-    observed = in_session.observe("fact_sessions_unkeyed",
+    observed = in_session.observe(observation or "fact_sessions_unkeyed",
                                   count_where(F.col("user_key").isNull()).alias("unkeyed_events"))
     sessions = (observed.where(F.col("user_key").isNotNull())
                 .groupBy("session_id", "user_key")
@@ -261,9 +264,10 @@ def dim_user_360(users: DataFrame, events: DataFrame, as_of: dt.date = DEFAULT_A
     )
 
 
-def agg_hourly_metrics(events: DataFrame, dims: DataFrame, now: Column | None = None) -> DataFrame:
-    """Hourly gold metrics per model key."""
-    matched = with_model_key(events, dims, "agg_hourly_metrics_unmatched")
+def agg_hourly_metrics(events: DataFrame, dims: DataFrame, now: Column | None = None,
+                       observation: Observation | None = None) -> DataFrame:
+    """Hourly gold metrics per model key; events without a model row are counted and left out."""
+    matched = with_model_key(events, dims, observation or "agg_hourly_metrics_unmatched")
     keyed = matched.withColumn("hour_key", hour_key("event_timestamp"))
     out = keyed.groupBy("hour_key", "model_key").agg(
         count_where(F.col("event_type") == "request").alias("total_requests"),
