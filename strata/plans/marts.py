@@ -25,7 +25,7 @@ from strata.operators.stats import count_where, percentiles
 from strata.plans.staging import processing_time, stg_events, stg_users
 from strata.sources.landed import read_landed
 
-# The reference date for recency measures when none is given.
+# Recency measures count days up to this date when no date is given.
 DEFAULT_AS_OF = dt.date(2025, 5, 1)
 
 DAILY_KEYS = ("event_date", "tenant_id", "model", "provider")
@@ -48,7 +48,7 @@ def daily_request_metrics(events: DataFrame) -> DataFrame:
         *DAILY_KEYS,
         "total_requests",
         F.col("total_requests").alias("total_requests_count"),
-        # Kept as the source defines it: responses are filtered out above.
+        # Always 0 here, since only requests are counted; daily_usage_metrics has responses.
         F.lit(0).cast("long").alias("total_responses_count"),
         "total_tokens", "avg_latency_ms",
         F.col("__lat")[0].alias("p50_latency_ms"),

@@ -66,6 +66,6 @@ def assert_matches(df, source_dir: str, name: str, ignore=PROCESSING_TIME):
     columns = [c for c in df.columns if c not in ignore]
     got = spark_rows(df, columns)
     want = oracle_rows(source_dir, name, columns)
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, DuckDB has {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{name}: first difference\n spark {g}\n   ref {w}\n columns {columns}"
