@@ -116,7 +116,8 @@ def dim_users(users: DataFrame, events: DataFrame, as_of: dt.date = DEFAULT_AS_O
     """User dimension: profile, lifetime usage, recency segment, spend tier, dense key.
 
     Events are aggregated per user before the join, so the join sees one row per user
-    on each side.
+    on each side. ``days_since_signup`` keeps its established name but measures the
+    span from the first to the last activity day; ``dim_user_360`` has the true value.
     """
     profile_cols = ["user_id", "first_name", "last_name", "email", "country", "created_at"]
     profiles = users.select(*profile_cols).dropDuplicates()
