@@ -50,17 +50,50 @@ def count_files(spark: SparkSession, path: str) -> dict[str, int]:
     return counts
 
 
-def compact_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> WriteResult:
+def _partition_filter(folders: Sequence[str], partition_by: Sequence[str]) -> Column:
+    """Predicate selecting the given partition folders (``a=1/b=x``; NULL is the Hive default)."""
+    from urllib.parse import unquote
+
+    any_of = F.lit(False)
+    for folder in folders:
+        values = dict(part.split("=", 1) for part in folder.split("/") if "=" in part)
+        match = F.lit(True)
+        for column in partition_by:
+            raw = unquote(values.get(column, ""))
+            cond = (F.col(column).isNull() if raw == "__HIVE_DEFAULT_PARTITION__"
+                    else F.col(column).cast("string") == F.lit(raw))
+            match = match & cond
+        any_of = any_of | match
+    return any_of
+
+
+def compact_table(
+    spark: SparkSession,
+    path: str,
+    partition_by: Sequence[str] = (),
+    min_files: int = 2,
+) -> WriteResult:
     """Rewrite small files into fewer, larger ones; rows and partitioning unchanged.
 
+    Only partitions holding at least ``min_files`` data files are read (partition
+    pruning) and replaced (dynamic partition overwrite); the others are untouched.
     The rebalance hint lets adaptive execution coalesce small partitions and split
     skewed ones to the advisory partition size, so a hot day is written by several
     tasks while quiet days end in one file.
     """
     with ExclusiveWriter(spark, path):
-        rows = _pinned(spark, path)
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows.hint("rebalance")
-        return write_table(balanced, path, mode="overwrite", partition_by=partition_by)
+        if not partition_by:
+            rows = _pinned(spark, path)
+            return write_table(rows.hint("rebalance"), path, mode="overwrite")
+        crowded = [folder for folder, n in count_files(spark, path).items() if n >= min_files]
+        if not crowded:
+            return WriteResult(path, 0)
+        if is_streaming_sink(spark, path):
+            raise ValueError(f"{path} is a streaming sink; rewrite it only through its stream")
+        shared_dir(spark)
+        rows = read_table(spark, path).where(_partition_filter(crowded, partition_by)).checkpoint(eager=True)
+        return write_table(rows.hint("rebalance", *partition_by), path, mode="overwrite",
+                           partition_by=partition_by, dynamic_overwrite=True, rebalance=False)
 
 
 def _interleave(ranks: Sequence[Column], bits: int = Z_BITS) -> Column:

@@ -270,3 +270,22 @@ def test_constraints_pass_on_silver_and_fail_on_raw(spark):
         raise AssertionError("raw events passed the silver constraints")
     except QualityError:
         pass
+
+
+def test_compaction_leaves_single_file_partitions_alone(spark, scratch):
+    path = f"{scratch}/mixed"
+    rows = bronze_events(read_landed(spark, SRC, "api_events"))
+    quiet = F.col("event_date") == F.lit(dt.date(2025, 3, 1))
+    write_table(rows.where(quiet).coalesce(1), path, partition_by=["event_date"], rebalance=False)
+    write_table(rows.where(~quiet | F.col("event_date").isNull()).repartition(4), path, mode="append",
+                partition_by=["event_date"], rebalance=False)
+
+    def files(folder):
+        return sorted(f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".parquet"))
+
+    before_quiet = files("event_date=2025-03-01")
+    before_rows = multiset(read_table(spark, path))
+    compact_table(spark, path, ["event_date"])
+    assert files("event_date=2025-03-01") == before_quiet
+    assert multiset(read_table(spark, path)) == before_rows
+    assert all(n == 1 for n in count_files(spark, path).values())
