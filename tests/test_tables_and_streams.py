@@ -289,3 +289,23 @@ def test_compaction_leaves_single_file_partitions_alone(spark, scratch):
     assert files("event_date=2025-03-01") == before_quiet
     assert multiset(read_table(spark, path)) == before_rows
     assert all(n == 1 for n in count_files(spark, path).values())
+
+
+def test_bronze_stream_widens_on_restart(spark, scratch):
+    import pyarrow as pa
+
+    from strata.functions.schemas import EVENT_MESSAGE_GROWTH_DDL
+    from strata.streaming.flow import stream_events_to_bronze
+
+    folder, schema, first, second = _capture_parts(scratch)
+    table, ckpt = os.path.join(scratch, "bronze"), os.path.join(scratch, "bronze_ckpt")
+    pq.write_table(pa.Table.from_pylist(first, schema), os.path.join(folder, "part-1.parquet"))
+    run_to_end(stream_events_to_bronze(read_captured_records(spark, folder), table, ckpt, "availableNow"))
+    pq.write_table(pa.Table.from_pylist(second, schema), os.path.join(folder, "part-2.parquet"))
+    run_to_end(stream_events_to_bronze(read_captured_records(spark, folder), table, ckpt, "availableNow",
+                                       extra_ddl=EVENT_MESSAGE_GROWTH_DDL))
+    out = read_table(spark, table, merge_schema=True)
+    assert out.count() == len(first) + len(second)
+    early = out.where(F.col("kafka_timestamp") < F.lit(dt.datetime(2025, 4, 10, tzinfo=dt.timezone.utc)))
+    assert early.where(F.col("region").isNotNull()).count() == 0
+    assert out.where(F.col("region").isNotNull()).count() > 0
