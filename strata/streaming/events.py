@@ -7,9 +7,10 @@ attached with ``observe``: every micro-batch's progress event carries them, and
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +19,8 @@ from strata.functions.schemas import SHORT_EVENT_DDL, schema
 from strata.operators.stats import count_where
 from strata.streaming.kafka import json_object
 
+log = logging.getLogger(__name__)
+
 DROP_EXPECTATIONS = {"valid_json": "raw_value IS NOT NULL"}
 WARN_EXPECTATION_NAMES = ("valid_user_id", "valid_event_type", "valid_tokens", "valid_cost")
 PARSED_COLUMNS = ("user_id", "event_type", "model", "tokens_used", "cost_usd", "latency_ms",
@@ -70,10 +73,21 @@ def clean_parsed_events(parsed: DataFrame, watermark: str | None = None) -> Data
 
 
 def sum_observed(queries: Iterable[StreamingQuery]) -> dict[str, dict[str, int]]:
-    """Totals of each observed metric over the progress events the queries retained."""
+    """Totals of each observed metric over the progress events the queries retained.
+
+    A query keeps its last ``spark.sql.streaming.numRecentProgressUpdates`` progress
+    events; when a run produced that many, earlier ones may be gone and a warning is
+    logged (``expectation_counts_from_tables`` gives the exact totals from the sinks).
+    """
     totals: dict[str, dict[str, int]] = {}
+    active = SparkSession.getActiveSession()
+    limit = int(active.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")) if active else 100
     for q in queries:
-        for progress in q.recentProgress:
+        progresses = q.recentProgress
+        if len(progresses) >= limit:
+            log.warning("query %s retained %d progress events; totals may miss earlier batches",
+                        q.name or q.id, len(progresses))
+        for progress in progresses:
             observed = (progress.get("observedMetrics") if isinstance(progress, dict)
                         else progress.observedMetrics) or {}
             for name, row in observed.items():
@@ -84,6 +98,21 @@ def sum_observed(queries: Iterable[StreamingQuery]) -> dict[str, dict[str, int]]
     return totals
 
 
+def expectation_counts_from_tables(raw: DataFrame, clean: DataFrame) -> dict[str, dict[str, int]]:
+    """The same totals computed from the stored raw and silver tables.
+
+    Each streamed row is written exactly once, so counting the sinks equals summing the
+    per-batch counts over the whole run, however many batches it had.
+    """
+    drop = raw.agg(F.count(F.lit(1)).alias("rows_checked"),
+                   count_where(F.col("raw_value").isNull()).alias("violations")).first().asDict()
+    checks = warn_expectations()
+    warn = clean.agg(F.count(F.lit(1)).alias("rows_checked"),
+                     *[count_where(~F.coalesce(p, F.lit(False))).alias(n) for n, p in checks.items()]).first().asDict()
+    return {"valid_json": {k: int(v) for k, v in drop.items()},
+            "warn_expectations": {k: int(v) for k, v in warn.items()}}
+
+
 def expectation_report(totals: dict[str, dict[str, int]], spark) -> DataFrame:
     """One row per expectation: (expectation, action, rows_checked, violations)."""
     rows = []

@@ -309,3 +309,22 @@ def test_bronze_stream_widens_on_restart(spark, scratch):
     early = out.where(F.col("kafka_timestamp") < F.lit(dt.datetime(2025, 4, 10, tzinfo=dt.timezone.utc)))
     assert early.where(F.col("region").isNotNull()).count() == 0
     assert out.where(F.col("region").isNotNull()).count() > 0
+
+
+def test_observed_expectation_totals_equal_counts_of_the_sinks(spark, scratch):
+    import pyarrow as pa
+
+    from strata.streaming.events import expectation_counts_from_tables
+
+    folder, schema, first, second = _capture_parts(scratch)
+    paths = FlowPaths(os.path.join(scratch, "flow"))
+    pq.write_table(pa.Table.from_pylist(first, schema), os.path.join(folder, "part-1.parquet"))
+    run1 = run_event_flow(spark, read_captured_records(spark, folder), paths)
+    pq.write_table(pa.Table.from_pylist(second, schema), os.path.join(folder, "part-2.parquet"))
+    run2 = run_event_flow(spark, read_captured_records(spark, folder), paths)
+    summed = {name: {k: run1.metrics.get(name, {}).get(k, 0) + run2.metrics.get(name, {}).get(k, 0)
+                     for k in set(run1.metrics.get(name, {})) | set(run2.metrics.get(name, {}))}
+              for name in ("valid_json", "warn_expectations")}
+    stored = expectation_counts_from_tables(read_table(spark, paths.table("raw_events")),
+                                            read_table(spark, paths.table("clean_events")))
+    assert summed == stored
