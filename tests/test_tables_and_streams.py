@@ -328,3 +328,18 @@ def test_observed_expectation_totals_equal_counts_of_the_sinks(spark, scratch):
     stored = expectation_counts_from_tables(read_table(spark, paths.table("raw_events")),
                                             read_table(spark, paths.table("clean_events")))
     assert summed == stored
+
+
+def test_watermark_bounds_deduplication_state(spark, scratch):
+    import pyarrow as pa
+
+    folder, schema, first, second = _capture_parts(scratch)
+    pq.write_table(pa.Table.from_pylist(first, schema), os.path.join(folder, "part-1.parquet"))
+    unbounded, bounded = FlowPaths(os.path.join(scratch, "plain")), FlowPaths(os.path.join(scratch, "marked"))
+    run_event_flow(spark, read_captured_records(spark, folder), unbounded)
+    run_event_flow(spark, read_captured_records(spark, folder), bounded, watermark="1 hour")
+    pq.write_table(pa.Table.from_pylist(second, schema), os.path.join(folder, "part-2.parquet"))
+    plain = run_event_flow(spark, read_captured_records(spark, folder), unbounded)
+    marked = run_event_flow(spark, read_captured_records(spark, folder), bounded, watermark="1 hour")
+    assert plain.state_rows is not None and marked.state_rows is not None
+    assert marked.state_rows < plain.state_rows
