@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import marts, star
+from strata.plans import marts, staging, star
 from tests.conftest import sf_dir
 
 SRC = sf_dir("0.01")
@@ -39,3 +39,20 @@ def test_new_users_bounded_by_group_users(spark):
     bad = daily.where((F.col("new_users") > F.col("unique_users")) | (F.col("returning_users") < 0)
                       | (F.col("unique_users") < 1))
     assert bad.count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from strata.plans.ingest import run_rest_users_ingest
+    from tests.oracle import PROCESSING_TIME, assert_matches
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        for name, job in (("stg_events", staging.run_stg_events),
+                          ("hourly_model_performance", marts.run_hourly_model_performance),
+                          ("agg_hourly_metrics", star.run_agg_hourly_metrics),
+                          ("rest_users_ingest", run_rest_users_ingest)):
+            assert_matches(job(spark, SRC), SRC, name, ignore=PROCESSING_TIME + ("_ingest_timestamp",)
+                           if name == "rest_users_ingest" else PROCESSING_TIME)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
