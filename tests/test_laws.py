@@ -52,7 +52,7 @@ def test_results_do_not_depend_on_session_time_zone(spark):
                           ("hourly_model_performance", marts.run_hourly_model_performance),
                           ("agg_hourly_metrics", star.run_agg_hourly_metrics),
                           ("rest_users_ingest", run_rest_users_ingest)):
-            assert_matches(job(spark, SRC), SRC, name, ignore=PROCESSING_TIME + ("_ingest_timestamp",)
-                           if name == "rest_users_ingest" else PROCESSING_TIME)
+            load_time = ("_ingest_timestamp",) if name == "rest_users_ingest" else ()
+            assert_matches(job(spark, SRC), SRC, name, ignore=PROCESSING_TIME + load_time)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
