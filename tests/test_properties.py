@@ -1,5 +1,6 @@
 """Property tests: operators against brute-force Python on generated small rows."""
 
+import datetime as dt
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -49,3 +50,27 @@ def test_unique_and_range_counts_match_brute_force(spark, values, ages):
     assert report[("unique", "v")].unexpected_count == sum(c for c in counts.values() if c > 1)
     assert report[("range", "age")].unexpected_count == sum(1 for a in ages if a is not None and not 0 <= a <= 120)
     assert report[("unique", "v")].element_count == n
+
+
+@SETTINGS
+@given(moments=st.lists(st.tuples(
+    st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2060, 12, 31)),
+    st.sampled_from(["T", " "]),
+    st.sampled_from(["", "Z", "+00:00", "-03:00", "+05:30"]),
+    st.booleans()), min_size=1, max_size=20))
+def test_iso_timestamps_match_python(spark, moments):
+    from pyspark.sql import functions as F
+
+    from strata.functions.columns import iso_timestamp
+
+    texts, want = [], []
+    for moment, sep, zone, fraction in moments:
+        text = moment.strftime(f"%Y-%m-%d{sep}%H:%M:%S") + (f".{moment.microsecond:06d}" if fraction else "") + zone
+        parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+        parsed = parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+        texts.append(text)
+        want.append(parsed.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_micros(iso_timestamp("t"))).collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    assert got == [(w - epoch) // dt.timedelta(microseconds=1) for w in want]
