@@ -42,7 +42,7 @@ def shared_spec(spark: SparkSession, path: str | None = None) -> Broadcast:
 class Remembered(dict):
     """A dictionary that computes the values it lacks and starts afresh when full."""
 
-    def __init__(self, compute: Callable[[str], bytes], limit: int = 400_000, longest: int = 40):
+    def __init__(self, compute: Callable[[str], bytes], limit: int = 1_000_000, longest: int = 40):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 
@@ -97,6 +97,7 @@ class LibraryCoder(WordCoder):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
+        self.model._resize_cache(0)  # each piece comes once; the library's own cache only costs time
         self.bytes_to_chars = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         splitters = (json.loads(spec).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         if (splitters[0].get("pattern") or {}).get("Regex") != WORD_PATTERN:
