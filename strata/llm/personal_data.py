@@ -20,11 +20,14 @@ from strata.sources.landed import read_landed
 
 KINDS = ["email", "ip", "card", "phone"]
 
-#: What each kind looks like. Possessive parts and the start conditions only save time.
+#: What each kind looks like: local part, ``@`` and dotted labels; four dotted numbers; digits with
+#: single separators; a plus and digits with separators. Repeated groups are written as runs of
+#: single characters with conditions around them, since Java matches groups by recursion.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++\.[A-Za-z0-9-]"
+             r"[A-Za-z0-9.-]*?(?=\.\.|\.?(?![A-Za-z0-9.-]))",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?=[\x20-]?[0-9])[0-9\x20-]+?(?<=[0-9])(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
