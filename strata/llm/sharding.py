@@ -72,10 +72,10 @@ def smallest_capacity(ends: np.ndarray, shards: int, low: int, high: int) -> int
 
 def choose_cuts(ends: DataFrame, total: int, shards: int, steps: int = STEPS) -> list[int]:
     """The shards' ends for the smallest capacity; ``ends`` has the groups' ends as ``end``."""
-    low, high, spans = -(-total // shards), total, [(0, total)]
+    low, high, spans, step = -(-total // shards), total, [(0, total)], total
     while True:
         near = ends.filter(" or ".join(f"end between {a} and {b}" for a, b in spans))
-        step = 1 if near.count() <= steps else max(1, sum(b - a for a, b in spans) // steps)
+        step = 1 if near.count() <= steps else max(1, min(sum(b - a for a, b in spans) // steps, step // 2))
         last = near.groupBy(F.expr(f"end div {step}")).agg(F.max("end").alias("end")).select("end")
         known = np.sort(np.array([r.end for r in last.collect()], np.int64))
         high = smallest_capacity(known, shards, low, high)

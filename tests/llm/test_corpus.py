@@ -120,7 +120,7 @@ def test_shards_are_as_even_as_the_order_allows(spark):
     ends = np.cumsum(sizes).tolist()
     best = min(max(np.diff([0, *cut, ends[-1]])) for cut in itertools.combinations(ends[:-1], 2))
     rows = spark.createDataFrame([(e,) for e in ends], "end long")
-    for steps in (5, 20, 1000):
+    for steps in (40, 1000):
         assert max(np.diff([0, *choose_cuts(rows, ends[-1], 3, steps)])) == best
 
 

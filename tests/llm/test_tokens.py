@@ -68,7 +68,7 @@ def test_random_access_to_a_token_file():
     for i, ids in enumerate(docs):
         writer.add(None if i == 3 else i, ids.astype("<u4").tobytes())
     writer.close()
-    reader, everything = TokenReader(pa.PythonFile(io.BytesIO(out.getvalue()))), np.concatenate(docs)
+    reader, everything = TokenReader(pa.BufferReader(out.getvalue())), np.concatenate(docs)
     assert (reader.read(BLOCK_IDS - 3, BLOCK_IDS + 4) == everything[BLOCK_IDS - 3:BLOCK_IDS + 4]).all()
     got = list(reader.each(1000))
     assert [g[0] for g in got] == [0, 1, 2, None, 4]
