@@ -12,6 +12,7 @@ the environment, as for any Spark application.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import sys
 
@@ -25,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of landed <table>.parquet datasets")
         p.add_argument("--lake", required=True, help="root folder of the bronze / silver / gold tables")
+        p.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="day that activity counts back from (today)")
     p = sub.add_parser("stream")
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--records", help="folder (or file) of captured broker records")
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command in ("nightly", "star"):
         job = nightly_batch if args.command == "nightly" else star_schema_refresh
-        run = job(spark, args.source, Lake(args.lake))
+        run = job(spark, args.source, Lake(args.lake), args.as_of)
         for table, rows in run.rows:
             print(f"{table}\t{rows}")
         if run.failed_stage:

@@ -36,8 +36,3 @@ def latest_per_key(
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*ordering)
     rn = "__strata_rank"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-
-
-def distinct_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row or per-subset distinct; any one row of each group is kept."""
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()

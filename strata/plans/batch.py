@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -86,8 +87,9 @@ def _count(spark: SparkSession, path: str) -> int:
     return read_table(spark, path).count()
 
 
-def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date = DEFAULT_AS_OF) -> BatchRun:
-    run = BatchRun()
+def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date | None = None) -> BatchRun:
+    """Run the stages in order; activity bands count back from ``as_of``, by default today."""
+    run, as_of = BatchRun(), as_of or dt.date.today()
     p = lake.path
 
     def ingest():
@@ -124,7 +126,7 @@ def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.da
         for table, expectations in GOLD_EXPECTATIONS.items():
             gate(validation_report(read_table(spark, p("gold", table)), expectations), "warn")
         for table in ("daily_request_metrics", "dim_users"):
-            name = f"gold_{table}_{abs(hash(lake.root)) % 10**8}"
+            name = f"gold_{table}_{zlib.crc32(lake.root.encode())}"
             register_table(spark, name, p("gold", table))
             table_statistics(spark, name)
 
@@ -142,12 +144,13 @@ def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.da
     return run
 
 
-def star_schema_refresh(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date = DEFAULT_AS_OF) -> BatchRun:
+def star_schema_refresh(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date | None = None) -> BatchRun:
     """Silver dimensions and events, then the gold star schema, each with its layout.
 
     Silver tables are checked against their constraints before they are written (a
     violation stops the run); gold facts read the written silver tables and are
-    range-clustered on their declared keys.
+    range-clustered on their declared keys. Activity counts back from ``as_of``, by
+    default today.
     """
     from strata.plans.star import (
         agg_hourly_metrics,
@@ -162,7 +165,7 @@ def star_schema_refresh(spark: SparkSession, source_dir: str, lake: Lake, as_of:
         fact_sessions,
     )
 
-    run = BatchRun()
+    run, as_of = BatchRun(), as_of or dt.date.today()
     p = lake.path
 
     def silver():
@@ -216,7 +219,7 @@ def star_schema_refresh(spark: SparkSession, source_dir: str, lake: Lake, as_of:
 
 
 def run_star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = star_schema_refresh(spark, source_dir, Lake(run_folder(spark, "star")))
+    run = star_schema_refresh(spark, source_dir, Lake(run_folder(spark, "star")), DEFAULT_AS_OF)
     if run.failed_stage:
         raise RuntimeError(f"star schema refresh stopped at {run.failed_stage}: {run.error}")
     return run_report(spark, run)
@@ -228,7 +231,7 @@ def run_report(spark: SparkSession, run: BatchRun) -> DataFrame:
 
 def run_nightly_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake(run_folder(spark, "lake"))
-    run = nightly_batch(spark, source_dir, lake)
+    run = nightly_batch(spark, source_dir, lake, DEFAULT_AS_OF)
     if run.failed_stage:
         raise RuntimeError(f"nightly batch stopped at {run.failed_stage}: {run.error}")
     return run_report(spark, run).orderBy(F.col("table_name"))

@@ -55,8 +55,7 @@ def usage_billing_reconciliation(
              .groupBy("user_id", "billing_month")
              .agg(F.sum("cost_usd").cast("decimal(28,6)").alias("usage_cost_usd")))
     billed = (normalised_invoices(current)
-              .where(F.col("user_id").isNotNull() & F.col("amount").isNotNull()
-                     & F.col("status").isin(*BILLED_STATUSES) & (F.col("currency") == currency))
+              .where(F.col("user_id").isNotNull() & F.col("status").isin(*BILLED_STATUSES) & (F.col("currency") == currency))
               .withColumn("billing_month", F.trunc("billing_period_start", "month"))
               .where(F.col("billing_month").isin(*month_values))
               .groupBy("user_id", "billing_month")

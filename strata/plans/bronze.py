@@ -71,7 +71,8 @@ def read_prefix(spark: SparkSession, prefix: str, fmt: str = "parquet") -> DataF
         return spark.read.parquet(prefix)
     if fmt == "json":
         return spark.read.json(prefix)
-    return spark.read.option("header", True).option("inferSchema", False).csv(prefix)
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("escape", '"').option("multiLine", True).csv(prefix))
 
 
 def ingest_prefix(

@@ -20,8 +20,12 @@ CSV_USER_CAST_RULES = (
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column as text (no inference); empty fields read as NULL."""
+    """Header CSV with every column as text (no inference); empty fields read as NULL.
+
+    Quotes within a quoted field are doubled, and such a field may hold line breaks.
+    """
     df = (spark.read.option("header", True).option("inferSchema", False)
+          .option("escape", '"').option("multiLine", True)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])

@@ -21,7 +21,6 @@ from strata.streaming.kafka import json_object
 
 log = logging.getLogger(__name__)
 
-DROP_EXPECTATIONS = {"valid_json": "raw_value IS NOT NULL"}
 WARN_EXPECTATION_NAMES = ("valid_user_id", "valid_event_type", "valid_tokens", "valid_cost")
 PARSED_COLUMNS = ("user_id", "event_type", "model", "tokens_used", "cost_usd", "latency_ms",
                   "event_timestamp", "processed_at")
