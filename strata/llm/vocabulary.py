@@ -70,6 +70,8 @@ class WordCoder:
         return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            return self.pieces[chunk.lower()]
         if not chunk:
             return b""
         if max(chunk) < LATIN_END and chunk.isprintable() and "<|" not in chunk:
@@ -85,6 +87,16 @@ class WordCoder:
         raise NotImplementedError
 
 
+class ByteChars(dict):
+    """For each character, those that stand for its UTF-8 bytes in a byte-level vocabulary."""
+
+    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.level.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class LibraryCoder(WordCoder):
     """Ids by the tokenizers library.
 
@@ -98,14 +110,14 @@ class LibraryCoder(WordCoder):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.model._resize_cache(0)  # each piece comes once; the library's own cache only costs time
-        self.bytes_to_chars = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_chars = ByteChars()
         splitters = (json.loads(spec).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         if (splitters[0].get("pattern") or {}).get("Regex") != WORD_PATTERN:
             self.encode = self.encode_other
 
     def encode_piece(self, piece: str) -> bytes:
         if not piece.isascii():
-            piece = self.bytes_to_chars.pre_tokenize_str(piece)[0][0]
+            piece = piece.translate(self.byte_chars)
         return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
 
     def encode_other(self, chunk: str) -> bytes:
