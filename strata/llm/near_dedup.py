@@ -10,8 +10,8 @@ Long documents need few darts from each run, so the work is about one step per r
 Documents that agree in a band of coordinates meet in a bucket. There a search outwards
 from one document after another compares signatures and keeps one link from each found
 document to the first of its kind, never all pairs. A bucket that is too large for one
-task is split into blocks that share some of its documents, and splits otherwise in each band.
-The links' connected components are the groups.
+task is split into blocks that share some of its documents; what they leave apart is then
+compared with the whole bucket. The links' connected components are the groups.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.staging import staged
@@ -183,22 +183,9 @@ def group_block(docs: np.ndarray, signatures: np.ndarray, similarity: float) ->
     return docs[linked], docs[group[linked]]
 
 
-def find_links(texts: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
-    """Links between similar texts that share a band; ``texts`` is a stored sketch."""
-    hits = texts.select("doc_id", F.explode("bands").alias("band"))
-    sizes = hits.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"),
-                                     F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
-    # Bands in which the same documents meet need only one look.
-    buckets = staged(sizes.filter("size > 1").groupBy("least", "size", "members")
-                     .agg(F.min("band").alias("band")).select("band", "size"), "buckets")
-    calls = 1 + (buckets.agg(F.sum("size")).first()[0] or 0) // ROWS_AT_ONCE
-    rank = F.pmod(F.xxhash64("doc_id", "band"), F.col("size"))
-    blocks = F.ceil(F.col("size") / block)
-    own = F.array(F.pmod(F.xxhash64("band", "doc_id", F.lit(1)), blocks))
-    everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    placed = (hits.join(buckets, "band")
-              .select("doc_id", "band", F.explode(F.when(rank < SHARED, everywhere).otherwise(own)).alias("block"))
-              .join(texts.select("doc_id", "signature"), "doc_id"))
+def compare_blocks(placed: DataFrame, rows: int, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links within each ``block`` of each ``band``; ``placed`` says which documents meet there, in about ``rows`` rows."""
+    calls = 1 + rows // ROWS_AT_ONCE
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("band", "ascending"), ("block", "ascending")])
@@ -211,7 +198,61 @@ def find_links(texts: DataFrame, similarity: float = SIMILARITY, block: int = BL
         return pa.table({"doc_id": pa.array(a, pa.int64()), "group_id": pa.array(b, pa.int64())})
 
     call = F.pmod(F.xxhash64("band", "block"), F.lit(calls))
-    return placed.groupBy(call.alias("call")).applyInArrow(compare, LINKS).distinct()
+    return (placed.join(texts.select("doc_id", "signature"), "doc_id")
+            .groupBy(call.alias("call")).applyInArrow(compare, LINKS).distinct())
+
+
+def part_of(parts: Column, salt: int) -> Column:
+    """One of ``parts`` numbers from 0, by the hash of a document in its band."""
+    return F.pmod(F.xxhash64("band", "doc_id", F.lit(salt)), parts)
+
+
+def all_of(parts: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), parts - 1)
+
+
+def find_links(texts: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
+    """Links between similar texts that share a band; ``texts`` is a stored sketch.
+
+    The links join all similar texts of a bucket, directly or through others.
+    """
+    hits = texts.select("doc_id", F.explode("bands").alias("band"))
+    sizes = hits.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"),
+                                     F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
+    # Bands in which the same documents meet need only one look.
+    buckets = staged(sizes.filter("size > 1").groupBy("least", "size", "members")
+                     .agg(F.min("band").alias("band")).select("band", "size"), "buckets")
+    rank = F.pmod(F.xxhash64("doc_id", "band"), F.col("size"))
+    blocks = F.ceil(F.col("size") / block)
+    shared = F.when(rank < SHARED, all_of(blocks)).otherwise(F.array(part_of(blocks, 1)))
+    placed = hits.join(buckets, "band").select("doc_id", "band", F.explode(shared).alias("block"))
+    links = compare_blocks(placed, buckets.agg(F.sum("size")).first()[0] or 0, texts, similarity)
+    crowded = buckets.filter(F.col("size") > block)
+    if crowded.isEmpty():
+        return links
+    links = staged(links, "block-links")
+    return links.union(link_strays(hits.join(crowded, "band"), connect(links), texts, similarity, block))
+
+
+def link_strays(crowd: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float, block: int) -> DataFrame:
+    """Links that blocks of a crowded bucket missed.
+
+    Most documents of such a bucket are in one group by now. Each of the others, the
+    strays, is compared with the whole bucket: a share of the strays meets a share of the
+    bucket in each block.
+    """
+    grouped = staged(crowd.join(groups, "doc_id", "left")
+                     .select("doc_id", "band", "size", F.coalesce("group_id", "doc_id").alias("group_id")), "crowd")
+    counts = grouped.groupBy("band", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    main = (counts.groupBy("band").agg(F.max_by("group_id", F.struct("n", "group_id")).alias("main"),
+                                       (F.sum("n") - F.max("n")).alias("strays")).filter("strays > 0"))
+    share = max(1, block // 2)
+    rows, columns = F.ceil(F.col("strays") / share), F.ceil(F.col("size") / share)
+    as_member = F.transform(all_of(rows), lambda row: row * columns + part_of(columns, 1))
+    as_stray = F.transform(all_of(columns), lambda column: part_of(rows, 2) * columns + column)
+    where = F.when(F.col("group_id") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_stray))
+    placed = grouped.join(main, "band").select("doc_id", "band", F.explode(where).alias("block"))
+    return compare_blocks(placed, placed.count(), texts, similarity)
 
 
 def connect(links: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.exact_dedup import drop_copies, find_copies
-from strata.llm.near_dedup import drop_near_copies, near_groups, throw_darts
+from strata.llm import near_dedup
+from strata.llm.near_dedup import connect, drop_near_copies, find_links, near_groups, throw_darts
 from strata.llm.personal_data import KINDS, find_personal_data, mask
 from strata.llm.quality import judge_quality
 from strata.llm.sharding import choose_cuts, shard_by_bytes
@@ -67,6 +68,25 @@ def test_similar_texts_are_one_group(spark, odd):
     assert {r.group_id for r in near_groups(chain, 0.75).collect()} == {0}
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SHARED", 1)
+    draw = np.random.default_rng(5)
+    signatures = draw.integers(0, 60_000, (90, 256)).astype(np.uint16)
+    for i in range(1, 90):  # chains: each text resembles one earlier text, or none
+        if i % 9:
+            like = draw.integers(max(0, i - 30), i)
+            signatures[i] = np.where(draw.random(256) < 0.12, signatures[i], signatures[like])
+    same = (signatures[:, None] == signatures[None]).sum(axis=2) >= (0.8 - near_dedup.SLACK) * 256
+    group = np.arange(90)
+    for _ in range(90):
+        group = np.where(same, group, 90).min(axis=1)
+    texts = spark.createDataFrame([(i, [7], s.tobytes()) for i, s in enumerate(signatures)],
+                                  "doc_id long, bands array<long>, signature binary")
+    found = dict(connect(find_links(texts, 0.8, 8)).collect())
+    assert len(set(group)) > 5
+    assert [found.get(i, i) for i in range(90)] == group.tolist()
+
+
 def test_quality_counts(spark, odd):
     texts = [LONG + "\nline # one\nline # one\n\n", "a b c a b c a b", "b a b a b a", "é$ ü|", "one\x0btwo\x1cthree \t"]
     docs = table(spark, enumerate(texts))
