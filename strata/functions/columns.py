@@ -122,3 +122,18 @@ def exact_mean(total: str | Column, count: str | Column, scale: int = 6) -> Colu
     total, count = col(total), col(count)
     quotient = total.cast("decimal(38,0)") / F.nullif(count, F.lit(0)).cast("decimal(20,0)")
     return F.round(quotient, scale).cast(f"decimal(18,{scale})")
+
+
+#: ``from_json`` options that refuse what standard JSON does not know.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether text is one JSON value with nothing after it.
+
+    Readers stop at the end of the first value. Text that ends a surrounding list early
+    gives lists of equal length whether or not a further element follows it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return (alone == 1) & (followed == 2)

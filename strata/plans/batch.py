@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import gate, validation_report
-from strata.plans.bronze import load_bronze_events, load_bronze_users
+from strata.plans.bronze import bronze_events, bronze_users
 from strata.plans.marts import (
     DEFAULT_AS_OF,
     daily_request_metrics,
@@ -32,7 +32,8 @@ from strata.plans.star import check_and_enforce, dim_models, dim_models_constrai
 from strata.session import run_folder
 from strata.sinks.layout import register_table, table_statistics, write_clustered
 from strata.sinks.tables import read_table, write_table
-from strata.sources.landed import read_landed
+from strata.sources.landed import read_landed, stream_landed
+from strata.streaming.flow import run_to_end, start_append
 
 log = logging.getLogger(__name__)
 
@@ -87,15 +88,25 @@ def _count(spark: SparkSession, path: str) -> int:
     return read_table(spark, path).count()
 
 
+def load_new_files(spark: SparkSession, source_dir: str, landed: str, typed: Callable[[DataFrame], DataFrame],
+                   lake: Lake, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Append the files of a landed table that no earlier call has loaded to a bronze table."""
+    rows = typed(stream_landed(spark, source_dir, landed))
+    run_to_end(start_append(rows, lake.path("bronze", table), lake.path("_loaded", table), partition_by=partition_by))
+
+
 def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date | None = None) -> BatchRun:
-    """Run the stages in order; activity bands count back from ``as_of``, by default today."""
+    """Run the stages in order; activity bands count back from ``as_of``, by default today.
+
+    Bronze tables take each landed file once, so a repeated run adds only what is new.
+    """
     run, as_of = BatchRun(), as_of or dt.date.today()
     p = lake.path
 
     def ingest():
-        load_bronze_events(read_landed(spark, source_dir, "api_events"), p("bronze", "events"))
+        load_new_files(spark, source_dir, "api_events", bronze_events, lake, "events", ("event_date",))
         run.rows.append(("bronze_events_load", _count(spark, p("bronze", "events"))))
-        load_bronze_users(read_landed(spark, source_dir, "user_records"), p("bronze", "users"))
+        load_new_files(spark, source_dir, "user_records", bronze_users, lake, "users")
         run.rows.append(("bronze_users_load", _count(spark, p("bronze", "users"))))
 
     def silver():

@@ -3,7 +3,7 @@
 A rewrite first pins the current rows with a reliable checkpoint (in the shared
 checkpoint folder), so the overwrite never reads the files it replaces. Rewrites are
 not atomic: run one writer per table. Folders written by streaming queries keep their
-own file log and are refused.
+own file log and are refused, as are tables whose new files a stream reads.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.joins import bounded_broadcast
 from strata.operators.keys import dense_keys
 from strata.session import shared_dir
-from strata.sinks.tables import ExclusiveWriter, WriteResult, is_streaming_sink, read_table, write_table
+from strata.sinks.tables import ExclusiveWriter, WriteResult, read_table, refuse_streamed, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,7 @@ Z_BITS = 16  # bits per column in the interleaved Z-value
 
 
 def _pinned(spark: SparkSession, path: str) -> DataFrame:
-    if is_streaming_sink(spark, path):
-        raise ValueError(f"{path} is a streaming sink; rewrite it only through its stream")
+    refuse_streamed(spark, path)
     shared_dir(spark)
     return read_table(spark, path).checkpoint(eager=True)
 
@@ -88,8 +87,7 @@ def compact_table(
         crowded = [folder for folder, n in count_files(spark, path).items() if n >= min_files]
         if not crowded:
             return WriteResult(path, 0)
-        if is_streaming_sink(spark, path):
-            raise ValueError(f"{path} is a streaming sink; rewrite it only through its stream")
+        refuse_streamed(spark, path)
         shared_dir(spark)
         rows = read_table(spark, path).where(_partition_filter(crowded, partition_by)).checkpoint(eager=True)
         return write_table(rows.hint("rebalance", *partition_by), path, mode="overwrite",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.session import shared_dir
-from strata.sinks.tables import ExclusiveWriter, WriteResult, read_table, table_exists, write_table
+from strata.sinks.tables import ExclusiveWriter, WriteResult, read_table, refuse_streamed, table_exists, write_table
 
 BUCKET_COLUMN = "_key_bucket"
 DEFAULT_BUCKETS = 64
@@ -49,6 +49,7 @@ def upsert(
 def _merge(spark, batch, path, key, order_by, tie_break, buckets) -> WriteResult:
     incoming = batch.withColumn(BUCKET_COLUMN, key_bucket(key, buckets)).withColumn("__stored", F.lit(0))
     if table_exists(spark, path):
+        refuse_streamed(spark, path)
         stored = read_table(spark, path)
         touched = incoming.select(BUCKET_COLUMN).distinct()
         affected = stored.join(touched, BUCKET_COLUMN, "left_semi").withColumn("__stored", F.lit(1))

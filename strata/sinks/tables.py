@@ -51,6 +51,31 @@ def is_streaming_sink(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_spark_metadata"))
 
 
+def _stream_mark(spark: SparkSession, path: str):
+    p, fs = _hadoop_path(spark, path.rstrip("/"))
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.streamed"), fs
+
+
+def mark_streamed(spark: SparkSession, path: str) -> None:
+    """Note beside a table that a stream reads its new files."""
+    mark, fs = _stream_mark(spark, path)
+    if not fs.exists(mark):
+        fs.create(mark, True).close()
+
+
+def refuse_streamed(spark: SparkSession, path: str) -> None:
+    """Stop a rewrite that would break a stream.
+
+    A streaming sink lists its files in its own log, and a stream that reads a table
+    would take the rewritten files for new rows.
+    """
+    if is_streaming_sink(spark, path):
+        raise ValueError(f"{path} is a streaming sink; rewrite it only through its stream")
+    mark, fs = _stream_mark(spark, path)
+    if fs.exists(mark):
+        raise ValueError(f"a stream reads {path}; a rewrite would repeat its rows downstream")
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LANDED_TABLES = (
     "api_events", "event_messages", "user_records", "rest_pages",
@@ -17,3 +18,17 @@ def landed_path(source_dir: str, name: str) -> str:
 def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed table; Parquet keeps pruning and filter pushdown available."""
     return spark.read.parquet(landed_path(source_dir, name))
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the files of a folder, or one file: its folder filtered to that file's name."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(schema)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p):
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
+def stream_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One landed table as a stream, for loads that take each file once."""
+    return stream_parquet(spark, landed_path(source_dir, name), read_landed(spark, source_dir, name).schema)

@@ -4,10 +4,13 @@ import csv
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans.billing import usage_billing_reconciliation
 from strata.session import shared_dir
 from strata.sources.files import read_text_csv
+from strata.sources.rest import page_records
+from strata.streaming.kafka import json_object
 
 
 def test_csv_with_quotes_commas_and_line_breaks(spark, scratch):
@@ -39,3 +42,32 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+def test_messages_are_decoded_strictly(spark):
+    # Messages made up for this test, most of them deliberately malformed.
+    ddl = "user_id STRING, cost DOUBLE, tokens INT, client STRUCT<sdk: STRING>"
+    cases = [
+        ('{"user_id": "u", "cost": 0.25, "tokens": 3, "client": {"sdk": "x"}} ', ("u", 0.25, 3, "x")),
+        ('{"user_id": 123, "cost": "NaN", "tokens": 1.5, "client": "x"}', (None, None, None, None)),
+        ('{"user_id": "u", "cost": 2, "tokens": "3", "client": {"sdk": 1}}', ("u", 2.0, None, None)),
+        ("{'user_id': 'u'}", (None,) * 4),
+        ('{"user_id": "u"} more', (None,) * 4),
+        ('{"user_id": "u"}{"user_id": "v"}', (None,) * 4),
+        ('{"user_id": "u"}] x', (None,) * 4),
+        ('{"user_id": "u"},0] x', (None,) * 4),
+        ('["u"]', (None,) * 4), ("", (None,) * 4), (None, (None,) * 4),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, text string")
+    found = rows.select("i", json_object(F.col("text"), ddl).alias("d")).select(
+        "d.user_id", "d.cost", "d.tokens", "d.client.sdk").orderBy("i").collect()
+    assert [tuple(r) for r in found] == [expected for _, expected in cases]
+
+
+def test_only_whole_json_arrays_are_loaded(spark):
+    # Response bodies made up for this test.
+    bodies = ['[{"user_id": "a"}, null, {"user_id": "b", "age": 7}]', "[{'user_id': 'c'}]", '[{"user_id": "d"}] more', "[]"]
+    now = dt.datetime(2025, 1, 1)
+    pages = spark.createDataFrame([(f"/{i}", 1, now, 200, b) for i, b in enumerate(bodies)],
+                                  "request_url string, page int, fetched_at timestamp, status_code int, body string")
+    assert sorted((r.user_id, r.age) for r in page_records(pages).collect()) == [("a", None), ("b", 7)]

@@ -6,10 +6,12 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.keys import dense_keys
-from strata.plans.bronze import bronze_events
+from strata.plans.batch import Lake, load_new_files
+from strata.plans.bronze import bronze_events, bronze_users
 from strata.plans.marts import approx_daily_active_users, daily_usage_metrics
 from strata.plans.staging import stg_events, stg_users, upsert_users
 from strata.plans.star import fact_sessions, silver_inputs
@@ -20,7 +22,7 @@ from strata.sources.landed import read_landed
 from strata.sources.rest import fetch_pages
 from strata.plans.ingest import ingest_rest_users
 from strata.streaming.events import parse_raw_events
-from strata.streaming.flow import FlowPaths, run_event_flow, run_to_end, stream_raw_capture
+from strata.streaming.flow import FlowPaths, run_event_flow, run_to_end, stream_new_rows, stream_raw_capture
 from strata.streaming.kafka import raw_capture, read_captured_records
 from tests.conftest import sf_dir
 
@@ -343,3 +345,20 @@ def test_watermark_bounds_deduplication_state(spark, scratch):
     marked = run_event_flow(spark, read_captured_records(spark, folder), bounded, watermark="1 hour")
     assert plain.state_rows is not None and marked.state_rows is not None
     assert marked.state_rows < plain.state_rows
+
+
+def test_landed_files_are_loaded_once(spark, scratch):
+    lake, source = Lake(f"{scratch}/lake"), sf_dir("0.001")
+    for _ in range(2):
+        load_new_files(spark, source, "user_records", bronze_users, lake, "users")
+    loaded = read_table(spark, lake.path("bronze", "users"))
+    assert multiset(loaded) == multiset(bronze_users(read_landed(spark, source, "user_records")))
+
+
+def test_rewrites_refuse_a_table_that_a_stream_reads(spark, scratch):
+    events = spark.sql("SELECT 'u' AS user_id, 'chat' AS event_type, TIMESTAMP '2025-01-01' AS event_timestamp")
+    write_table(events, f"{scratch}/up")
+    run_to_end(stream_new_rows(spark, f"{scratch}/up", f"{scratch}/down", f"{scratch}/check"))
+    with pytest.raises(ValueError, match="a stream reads"):
+        compact_table(spark, f"{scratch}/up")
+    assert spark.read.parquet(f"{scratch}/down").count() == 1
