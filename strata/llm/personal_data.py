@@ -1,11 +1,13 @@
 """Personal data in texts: well-formed identifiers, and those that their contexts reveal.
 
 Patterns for e-mail addresses, IP addresses, card numbers and phone numbers find the
-seeds. Every token with a digit or an ``@`` is a candidate. A lexical pattern is the word
-before a token together with the token's shape; patterns and tokens form a graph. Some
-rounds of scoring pass trust along it: a pattern is worth the mean of its tokens, a token
-that is no seed the mean of its patterns. Tokens that no seed pattern found but that stand
-in trusted patterns are reported as well, as what those patterns usually hold.
+seeds. Every other token with an ``@`` or a digit that is long enough to identify somebody
+is a candidate, whatever its form. The words before and after a seed or candidate are its
+lexical patterns; patterns and tokens form a graph. Some rounds of scoring pass trust in
+each kind along it: a pattern is worth the mean of its tokens, a token that is no seed the
+mean of its patterns that have any worth yet. So tokens from the patterns of seeds raise
+patterns without seeds. Candidates in trusted patterns are reported as well, as what those
+patterns usually hold.
 
 Everything is a Spark SQL expression; no text leaves the JVM.
 """
@@ -30,30 +32,43 @@ PATTERNS = {
     "card": r"[0-9](?=[\x20-]?[0-9])[0-9\x20-]+?(?<=[0-9])(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+
+#: One sign for each kind; a seed is written as a run of its sign while candidates are looked for.
+SIGNS = "\x0E\x0F\x10\x11"
+NUMBER = r"\(?[0-9][0-9().-]*+"
+#: A seed, up to four numbers with single spaces between them, or a token with a digit or ``@``.
+MENTION = (rf"[{SIGNS}]++|(?<![^\x20\x09-\x0D])(?:{NUMBER}(?=\x20)" + rf"(?:\x20{NUMBER}(?![^\x20\x09-\x0D,;:!?]))?+" * 3
+           + rf"|[^\x20\x09-\x0D0-9@{SIGNS}]*+[0-9@][^\x20\x09-\x0D{SIGNS}]*+)")
 
 ROUNDS = 3
 MIN_SCORE = 0.9
-MIN_SEEDS = 5
+#: Fewer different tokens don't show what a pattern holds.
+MIN_TOKENS = 5
+#: No address or number of the four kinds is shorter, but for e-mail addresses.
+MIN_LENGTH = 7
 
 FOUND = "array<struct<start:int,kind:int,end:int>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Each match with its ``start``, ``end``, ``value`` and the text ``before`` it.
+    """Each match with its ``start``, ``end``, ``value`` and the text ``before`` and ``after`` it.
 
     Marks around the matches split the text into what is outside and inside by turns.
     """
     clean = F.translate(text, "\x01\x02", "\x03\x03")
     parts = F.split(F.regexp_replace(clean, pattern, "\x01$0\x02"), "[\x01\x02]")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.lit(False).alias("inside"), F.array().cast(
-        "array<struct<start:int,end:int,value:string,before:string>>").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.lit(None).cast("string").alias("value"),
+                     F.lit(False).alias("inside"), F.array().cast(
+        "array<struct<start:int,end:int,value:string,before:string,after:string>>").alias("found"))
 
     def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.char_length(part)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), state["last"].alias("before"))
-        return F.struct(end.alias("at"), F.right(part, F.lit(40)).alias("last"), (~state["inside"]).alias("inside"),
-                        F.when(state["inside"], F.concat(state["found"], F.array(match)))
+        # A match is added with the part after it.
+        match = F.struct((state["at"] - F.char_length(state["value"])).alias("start"), state["at"].alias("end"),
+                         state["value"].alias("value"), state["last"].alias("before"), F.left(part, F.lit(40)).alias("after"))
+        return F.struct((state["at"] + F.char_length(part)).alias("at"),
+                        F.when(state["inside"], state["last"]).otherwise(F.right(part, F.lit(40))).alias("last"),
+                        F.when(state["inside"], part).alias("value"), (~state["inside"]).alias("inside"),
+                        F.when(state["value"].isNotNull(), F.concat(state["found"], F.array(match)))
                         .otherwise(state["found"]).alias("found"))
 
     return F.aggregate(parts, start, step, lambda state: state["found"])
@@ -84,50 +99,76 @@ def seed_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[spans_of(text, number) for number in range(len(KINDS))]))
 
 
-def shape(token: Column) -> Column:
-    """The token with letters and digits replaced by one sign for each, runs of letters shortened."""
-    return F.regexp_replace(F.regexp_replace(token, r"\p{L}+", "a"), "[0-9]", "9")
+def signed(text: Column, seeds: Column) -> Column:
+    """The text with each character of a seed replaced by the sign of its kind."""
+    def clean(part: Column) -> Column:
+        return F.translate(part, SIGNS, "\x03" * len(SIGNS))
+
+    signs = F.array(*map(F.lit, SIGNS))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state: Column, seed: Column) -> Column:
+        begin = F.greatest(state["at"], seed["start"])
+        kept = clean(F.substring(text, state["at"] + 1, begin - state["at"]))
+        return F.struct(F.greatest(begin, seed["end"]).alias("at"), F.concat(state["parts"], F.array(
+            kept, F.repeat(F.get(signs, seed["kind"]), seed["end"] - begin))).alias("parts"))
+
+    rest = F.aggregate(seeds, start, step, lambda state: F.concat(
+        F.array_join(state["parts"], ""), clean(F.substring(text, state["at"] + 1, F.char_length(text)))))
+    return F.when(F.size(seeds) > 0, rest).otherwise(clean(text))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """A row per token with a digit or ``@``: place, pattern, and the kind of the seed that it is."""
-    has = docs.filter(F.col("text").rlike("[0-9@]"))
-    tokens = has.select("doc_id", "text_hash", "seeds", F.explode(matches(F.col("text"), TOKEN)).alias("t"))
-    bare = F.regexp_replace("t.value", r"[.,;:!?)\]]+$", "")
-    rows = tokens.select("doc_id", "text_hash", "seeds", F.col("t.start").alias("start"), bare.alias("token"),
-                         F.lower(F.regexp_extract("t.before", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)).alias("word"))
-    end = (F.col("start") + F.char_length("token")).cast("int")
-    touching = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
-    return (rows.withColumn("end", end).withColumn("touching", touching)
-            .select("doc_id", "text_hash", "start", "end", "token", F.get("touching", F.lit(0))["kind"].alias("seed"),
-                    F.concat_ws(" ", "word", shape(F.col("token"))).alias("pattern")))
+    """A row per seed or candidate: place, ``token``, the kind if it is a ``seed``, and its ``patterns``.
+
+    A pattern is a word beside the token, its side, and whether the token has an ``@``.
+    """
+    has = docs.filter(F.col("text").rlike("[0-9@]")).withColumn("signed", signed(F.col("text"), F.col("seeds")))
+    mentions = has.select("doc_id", "text_hash", "text", F.explode(matches(F.col("signed"), MENTION)).alias("m"))
+    seed = F.when(F.col("m.value").rlike(f"^[{SIGNS}]"), F.ascii("m.value") - ord(SIGNS[0]))
+    token = F.when(seed.isNotNull(), F.substring("text", F.col("m.start") + 1, F.col("m.end") - F.col("m.start"))).otherwise(
+        F.regexp_replace("m.value", r"[^\p{L}0-9]+$", ""))
+    rows = mentions.select("doc_id", "text_hash", F.col("m.start").alias("start"), token.alias("token"), seed.alias("seed"),
+                           F.regexp_extract("m.before", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1).alias("before"),
+                           F.regexp_extract("m.after", r"[\x20\x09-\x0D]([^\x20\x09-\x0D]+)", 1).alias("after"))
+    at = F.col("token").contains("@")
+    able = F.when(at, F.col("token").rlike("[^@]@[^@]")).otherwise(F.char_length("token") >= MIN_LENGTH)
+    beside = [F.struct(F.lit(side).alias("side"), F.lower(F.regexp_replace(side, r"[^\p{L}]+", "")).alias("word"), at.alias("at"))
+              for side in ("before", "after")]
+    return (rows.filter(F.col("seed").isNotNull() | able)
+            .select("doc_id", "text_hash", "start", (F.col("start") + F.char_length("token")).cast("int").alias("end"),
+                    "token", "seed", F.filter(F.array(*beside), lambda p: p["word"] != "").alias("patterns")))
 
 
 def trusted_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Patterns whose tokens are nearly all known or trusted, with the ``kind`` they hold."""
-    edges = found.groupBy("pattern", "token").agg(F.max("seed").alias("seed"))
-    seeds = F.count("seed")
-    patterns = edges.groupBy("pattern").agg(
-        F.count(F.lit(1)).alias("tokens"), seeds.alias("seeds"), F.mode("seed", True).alias("kind"))
-    # Only patterns that hold several seeds can gain trust; the rest of the graph has none to pass on.
-    edges = staged(edges.join(patterns.filter(F.col("seeds") >= MIN_SEEDS), "pattern"), "pattern-tokens")
-    scores = edges.groupBy("pattern").agg((F.count("seed") / F.first("tokens")).alias("score"))
+    """Patterns whose tokens are nearly all known or trusted as one ``kind``."""
+    edges = (found.select(F.explode("patterns").alias("pattern"), "token", "seed")
+             .groupBy("pattern", "token").agg(F.max("seed").alias("seed")))
+    sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("tokens")).filter(F.col("tokens") >= MIN_TOKENS)
+    edges = staged(edges.join(sizes, "pattern"), "pattern-tokens")
+
+    def score(rows: DataFrame, trust: list[Column]) -> DataFrame:
+        known = [F.when(F.col("seed").isNull(), t).otherwise((F.col("seed") == n).cast("double")) for n, t in enumerate(trust)]
+        worth = [(F.sum(k) / F.first("tokens")).alias(kind) for k, kind in zip(known, KINDS, strict=True)]
+        return staged(rows.groupBy("pattern").agg(*worth).filter(F.greatest(*KINDS) > 0), "pattern-scores")
+
+    scores = score(edges, [F.lit(0.0)] * len(KINDS))
     for _ in range(rounds):
         tokens = (edges.filter(F.col("seed").isNull()).join(scores, "pattern")
-                  .groupBy("token").agg(F.avg("score").alias("trust")))
-        scores = staged(edges.join(tokens, "token", "left").groupBy("pattern").agg(
-            (F.sum(F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("trust", F.lit(0.0))))
-             / F.first("tokens")).alias("score")), "pattern-scores")
-    kinds = edges.select("pattern", "kind").distinct()
-    return scores.filter(F.col("score") >= MIN_SCORE).join(kinds, "pattern").select("pattern", "kind")
+                  .groupBy("token").agg(*[F.avg(kind).alias(kind) for kind in KINDS]))
+        scores = score(edges.join(tokens, "token", "left"), [F.coalesce(kind, F.lit(0.0)) for kind in KINDS])
+    best = F.array_max(F.array(*[F.struct(F.col(kind).alias("score"), F.lit(n).alias("kind")) for n, kind in enumerate(KINDS)]))
+    return scores.select("pattern", best.alias("best")).filter(F.col("best.score") >= MIN_SCORE).select("pattern", "best.*")
 
 
-def disproved() -> Column:
-    """True for a whole identifier of its ``kind`` that fails the kind's check, as a wrong card number does."""
+def disproved(token: Column) -> Column:
+    """True for what has the whole form of an identifier but fails its check, as a wrong card number does."""
     out = F.lit(False)
-    for number, kind in enumerate(KINDS):
-        whole = F.col("token").rlike(f"^{PATTERNS[kind]}$")
-        out = out | ((F.col("kind") == number) & whole & ~valid(kind, F.col("token")))
+    for kind in ("ip", "card", "phone"):
+        whole = token.rlike(f"^{PATTERNS[kind]}$")
+        if kind == "card":  # Shorter numbers are no cards, but may be something else.
+            whole = whole & (F.char_length(F.regexp_replace(token, "[^0-9]", "")) >= 14)
+        out = out | (whole & ~valid(kind, token))
     return out
 
 
@@ -142,8 +183,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     seeded = docs.withColumns({"seeds": seed_spans(text), "text_hash": F.xxhash64("text")})
     hits = staged(candidates(seeded.select("doc_id", "text", "text_hash", "seeds")), "candidates")
-    added = (hits.filter(F.col("seed").isNull()).join(trusted_patterns(hits), "pattern").filter(~disproved())
-             .groupBy(F.col("doc_id").alias("added_id"), F.col("text_hash").alias("added_hash"))
+    added = (hits.filter(F.col("seed").isNull() & ~disproved(F.col("token")))
+             .withColumn("pattern", F.explode("patterns")).join(trusted_patterns(hits), "pattern")
+             .groupBy(F.col("doc_id").alias("added_id"), F.col("text_hash").alias("added_hash"), "start", "end")
+             .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")).groupBy("added_id", "added_hash")
              .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
     same = F.col("doc_id").eqNullSafe(F.col("added_id")) & (F.col("text_hash") == F.col("added_hash"))
     spans = F.sort_array(F.concat("seeds", F.coalesce("added", F.array().cast(FOUND))))

@@ -130,6 +130,22 @@ def test_contexts_reveal_numbers_without_a_country_code(spark):
     assert find_personal_data(docs).filter("doc_id = 51 and size(spans) > 0").count() == 0
 
 
+def test_contexts_reveal_unknown_forms(spark):
+    # Made-up identifiers for the test.
+    known = [f"please call +1 (212) 555-{1000 + i} now" for i in range(60)] + [f"write to x{i}@mail.example today" for i in range(60)] + [
+        f"login from 10.0.{i}.7 failed" for i in range(60)]
+    other = ["212 555 0177", "(646) 555-0178", "9175550179", "718-555-0180", "347.555.0181", "6465550182"]
+    forms = [("call", x, "now") for x in other] + [("to", "root@localhost", "today"), ("from", "2001:db8::7f", "failed")]
+    # The same numbers stand in another context, which no well-formed number shares.
+    forms += [("dial", x, "tonight") for x in [*other, "9295550183"]]
+    clean = [f"order {70000000 + i} shipped on 2024-01-{10 + i} for 1,250,{100 + i} dollars" for i in range(20)]
+    clean += ["please call 12 people now", "login from 4111111111111112 failed", "login from 999.1.1.1 failed"]
+    texts = known + [f"please {a} {x} {b}" for a, x, b in forms] + clean
+    rows = find_personal_data(table(spark, enumerate(texts))).filter("size(spans) > size(seeds)").collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in rows}
+    assert found == {len(known) + i: [x] for i, (_, x, _) in enumerate(forms)}
+
+
 def test_long_runs_take_linear_time(spark):
     docs = table(spark, [(1, "a" * 300_000), (2, "1" * 300_000), (3, "a@b" + ".c" * 100_000)])
     assert [r.n for r in find_personal_data(docs).orderBy("doc_id").select(F.size("seeds").alias("n")).collect()] == [0, 0, 1]
