@@ -2,15 +2,17 @@
 
 The functions work on streaming and batch DataFrames alike. Expectation counts are
 attached with ``observe``: every micro-batch's progress event carries them, and
-``sum_observed`` totals them over a run.
+``ObservedTotals`` adds them up over a run.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import threading
+import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +23,9 @@ from strata.streaming.kafka import json_object
 
 log = logging.getLogger(__name__)
 
+#: Seconds between two looks at a running query; it keeps the progress of many more batches than end in that time.
+LOOK_EVERY = 0.5
+
 WARN_EXPECTATION_NAMES = ("valid_user_id", "valid_event_type", "valid_tokens", "valid_cost")
 PARSED_COLUMNS = ("user_id", "event_type", "model", "tokens_used", "cost_usd", "latency_ms",
                   "event_timestamp", "processed_at")
@@ -71,30 +76,57 @@ def clean_parsed_events(parsed: DataFrame, watermark: str | None = None) -> Data
     return deduped.observe("warn_expectations", *metrics)
 
 
-def sum_observed(queries: Iterable[StreamingQuery]) -> dict[str, dict[str, int]]:
-    """Totals of each observed metric over the progress events the queries retained.
+class ObservedTotals:
+    """Totals of each observed metric over all batches of the followed queries.
 
-    A query keeps its last ``spark.sql.streaming.numRecentProgressUpdates`` progress
-    events; when a run produced that many, earlier ones may be gone and a warning is
-    logged (``expectation_counts_from_tables`` gives the exact totals from the sinks).
+    A query keeps only its last ``spark.sql.streaming.numRecentProgressUpdates`` progress
+    events. A thread reads them while the query runs, and each batch is added once. Should
+    batches have gone unseen all the same, a warning is logged
+    (``expectation_counts_from_tables`` gives the exact totals from the sinks).
     """
-    totals: dict[str, dict[str, int]] = {}
-    active = SparkSession.getActiveSession()
-    limit = int(active.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")) if active else 100
-    for q in queries:
-        progresses = q.recentProgress
-        if len(progresses) >= limit:
-            log.warning("query %s retained %d progress events; totals may miss earlier batches",
-                        q.name or q.id, len(progresses))
-        for progress in progresses:
-            observed = (progress.get("observedMetrics") if isinstance(progress, dict)
-                        else progress.observedMetrics) or {}
-            for name, row in observed.items():
-                bucket = totals.setdefault(name, {})
-                values = row.asDict() if hasattr(row, "asDict") else dict(row)
-                for k, v in values.items():
-                    bucket[k] = bucket.get(k, 0) + int(v or 0)
-    return totals
+
+    def __init__(self) -> None:
+        self._lock = threading.Lock()
+        self._totals: dict[str, dict[str, int]] = {}
+        self._last: dict[StreamingQuery, int | None] = {}
+
+    def follow(self, query: StreamingQuery) -> StreamingQuery:
+        with self._lock:
+            self._last[query] = None
+        threading.Thread(target=self._look, args=(query,), daemon=True).start()
+        return query
+
+    def _look(self, query: StreamingQuery) -> None:
+        try:
+            while query.isActive:
+                self._add(query)
+                time.sleep(LOOK_EVERY)
+        except (Py4JError, OSError):
+            log.info("the session of a followed query has ended")
+
+    def _add(self, query: StreamingQuery) -> None:
+        with self._lock:
+            for progress in query.recentProgress:
+                last, batch = self._last[query], progress["batchId"]
+                observed = progress["observedMetrics"]
+                # Idle triggers report the number of the next batch, without metrics.
+                if not observed or (last is not None and batch <= last):
+                    continue
+                if last is not None and batch > last + 1:
+                    log.warning("query %s: no counts seen for batches %d to %d", query.name or query.id, last + 1, batch - 1)
+                self._last[query] = batch
+                for name, row in observed.items():
+                    bucket = self._totals.setdefault(name, {})
+                    values = row.asDict() if hasattr(row, "asDict") else dict(row)
+                    for k, v in values.items():
+                        bucket[k] = bucket.get(k, 0) + int(v or 0)
+
+    def read(self) -> dict[str, dict[str, int]]:
+        """The totals up to now."""
+        for query in list(self._last):
+            self._add(query)
+        with self._lock:
+            return {name: dict(counts) for name, counts in self._totals.items()}
 
 
 def expectation_counts_from_tables(raw: DataFrame, clean: DataFrame) -> dict[str, dict[str, int]]:

@@ -332,6 +332,23 @@ def test_observed_expectation_totals_equal_counts_of_the_sinks(spark, scratch):
     assert summed == stored
 
 
+def test_observed_totals_cover_more_batches_than_a_query_remembers(spark, scratch):
+    from strata.streaming.events import ObservedTotals
+
+    spark.range(0, 300, 1, 30).write.parquet(f"{scratch}/in")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "12")
+    try:
+        rows = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        totals = ObservedTotals()
+        query = totals.follow(rows.observe("seen", F.count(F.lit(1)).alias("n")).writeStream.format("noop")
+                              .option("checkpointLocation", f"{scratch}/check").trigger(availableNow=True).start())
+        run_to_end(query)
+        assert len(query.recentProgress) <= 12
+        assert totals.read() == totals.read() == {"seen": {"n": 300}}
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_watermark_bounds_deduplication_state(spark, scratch):
     import pyarrow as pa
 
