@@ -332,6 +332,26 @@ def test_observed_expectation_totals_equal_counts_of_the_sinks(spark, scratch):
     assert summed == stored
 
 
+def test_running_mark_is_taken_range_by_range(spark):
+    from strata.sources.rest import USER_COLUMNS, above_running_mark
+
+    start = dt.datetime(2025, 1, 1)
+    fetches = [(start + dt.timedelta(minutes=i // 2), f"u{i % 2}", [i * 37 % 101 + i // 3, None, i]) for i in range(200)]
+    rows = [(at, url, None if m is None else start + dt.timedelta(hours=m), f"{i}-{k}")
+            for i, (at, url, marks) in enumerate(fetches) for k, m in enumerate(marks)]
+    records = spark.createDataFrame(rows, "fetched_at timestamp, request_url string, updated_at timestamp, user_id string")
+    records = records.withColumns({c: F.lit(None).cast("string") for c in USER_COLUMNS if c not in records.columns})
+    passing, top = set(), None
+    for i, (_, _, marks) in enumerate(fetches):
+        passing |= {f"{i}-{k}" for k, m in enumerate(marks) if top is None or (m is not None and m > top)}
+        top = max([m for m in marks if m is not None] + ([] if top is None else [top]))
+    found = above_running_mark(records)
+    assert {r.user_id for r in found.collect()} == passing
+    # No window over all fetches: each one over fetches has ranges.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(__range" in plan and "windowspecdefinition(fetched_at" not in plan
+
+
 def test_observed_totals_cover_more_batches_than_a_query_remembers(spark, scratch):
     from strata.streaming.events import ObservedTotals
 
