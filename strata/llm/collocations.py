@@ -43,7 +43,7 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Numbers,
     """Languages with numbered words in the order of the text; number 0 ends a piece."""
     def number(texts: dict[str, list[bytes]]) -> Iterator[tuple[str, Numbers, np.ndarray]]:
         for lang, parts in texts.items():
-            for part in cut(BREAK.join(parts), BREAK):
+            for part in cut(BREAK.join(parts), BREAK, CHUNK):
                 numbers = Numbers({BREAK: 0, b"": 1})
                 words = numbers.of(part.replace(BREAK, b" \n ").split(b" "))
                 yield lang, numbers, words[words != 1]

@@ -86,7 +86,7 @@ def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Numbers, n
     for batch in batches:
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             before = [END, END]
-            pieces = list(cut(text.as_py().translate(LOWER), SPACE)) or [b""]
+            pieces = list(cut(text.as_py().translate(LOWER), SPACE, CHUNK)) or [b""]
             for i, piece in enumerate(pieces):
                 rows.append(row)
                 parts += [START, *before, piece] + [END] * (i == len(pieces) - 1)

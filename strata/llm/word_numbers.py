@@ -54,7 +54,7 @@ def lower_table(separators: Iterable[int], into: bytes) -> bytes:
     return bytes(table)
 
 
-def cut(text: bytes, separator: bytes, size: int = CHUNK) -> Iterator[bytes]:
+def cut(text: bytes, separator: bytes, size: int) -> Iterator[bytes]:
     """Parts of a text of about ``size`` bytes, cut at separators only."""
     start = 0
     while start < len(text):
