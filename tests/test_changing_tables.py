@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.schemas import BRONZE_EVENTS_DDL
 from strata.plans.history import merge_user_history, profile_on, read_history
+from strata.plans.ingest import sync_endpoints
 from strata.plans.pricing import audit_prices
 from strata.plans.restatement import daily_tenant_usage, restate_daily_usage
 from strata.plans.retention import churn_scores, run_user_churn_scores, user_retention
@@ -157,3 +158,21 @@ def test_churn_scores_ignore_what_comes_after(spark):
     known = {r.user_id: r.churn_probability for r in churn_scores(events.where("event_timestamp < '2025-04-16'")).collect()}
     assert {r.user_id: r.churn_probability for r in churn_scores(events).collect()} == pytest.approx(known)
     assert {r.churn_probability for r in churn_scores(events.where("event_timestamp >= '2025-04-10'")).collect()} == {0.5}
+
+
+def test_failing_url_is_asked_again_and_stops_no_other(spark):
+    def get(request, headers, attempt):
+        assert headers == {"Authorization": "made-up"}
+        kind = request["kind"]
+        if kind == "down":
+            return None, None
+        if kind == "late" and attempt < 3:
+            return 429, "[]"
+        return 200, {"cut": '[{"user_id": "a"}', "none": "[]"}.get(kind, '[{"user_id": "a", "age": "7"}, null]')
+
+    urls = spark.createDataFrame([(k, k) for k in ("down", "late", "cut", "none", "good")], "request_url string, kind string")
+    table = name()
+    found = {r.request_url: tuple(r)[1:] for r in sync_endpoints(urls, table, {"Authorization": "made-up"}, get=get).collect()}
+    assert found == {"down": (3, None, False, 0), "late": (3, 200, True, 1), "cut": (3, 200, False, 0),
+                     "none": (1, 200, True, 0), "good": (1, 200, True, 1)}
+    assert rows(spark.table(table).select("_source_file", "user_id", "age")) == [("good", "a", 7), ("late", "a", 7)]
