@@ -40,16 +40,28 @@ def shared_spec(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 class Remembered(dict):
-    """A dictionary that computes the values it lacks and starts afresh when full."""
+    """A dictionary that computes the values it lacks, and forgets those not used for long.
 
-    def __init__(self, compute: Callable[[str], bytes], limit: int = 1_000_000, longest: int = 40):
+    When ``limit`` bytes of keys and values have come, it starts afresh, but keeps what it held
+    as ``older`` until the next time; words still in use come back from there. So it holds twice the limit at most.
+    """
+
+    #: What Python needs for an entry beside the characters and ids themselves.
+    OVERHEAD = 200
+
+    def __init__(self, compute: Callable[[str], bytes], limit: int = 16_000_000, longest: int = 40):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
+        self.older, self.size = {}, 0
 
     def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= self.longest:
-            if len(self) >= self.limit:
+            self.size += self.OVERHEAD + len(key) + len(value)
+            if self.size > self.limit:
+                self.older, self.size = dict(self), 0
                 self.clear()
             self[key] = value
         return value
