@@ -9,7 +9,8 @@ Long documents need few darts from each run, so the work is about one step per r
 
 Documents that agree in a band of coordinates meet in a bucket. There a search outwards
 from one document after another compares signatures and keeps one link from each found
-document to the first of its kind, never all pairs. A bucket that is too large for one
+document to the one that it was found from, never all pairs. Where signatures leave it open
+whether two texts are similar enough, their word runs are compared. A bucket that is too large for one
 task is split into blocks that share some of its documents; what they leave apart is then
 compared with the whole bucket. The links' connected components are the groups.
 """
@@ -31,8 +32,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
 COORDINATES = BANDS * ROWS
 
-#: An estimate may fall short of the similarity by one standard error.
-SLACK = (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
+#: Estimates may be wrong by three standard errors; texts closer to the limit than that are compared themselves.
+SLACK = 3 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
 
 #: Documents of a bucket that one task compares, and those that all its blocks share.
 BLOCK = 4000
@@ -42,7 +43,7 @@ SHARED = 64
 ROWS_AT_ONCE = 20_000
 
 SKETCH = "doc_id long, content binary, bands array<long>, signature binary"
-LINKS = "doc_id long, group_id long"
+LINKS = "doc_id long, group_id long, estimate double"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ class WordHashes(dict):
         from xxhash import xxh3_64_intdigest
 
         value = xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         if len(word) <= 40:
             self[word] = value
@@ -165,22 +166,26 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(throw, SKETCH)
 
 
-def group_block(docs: np.ndarray, signatures: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links from each document to the smallest id that it reaches through similar ones."""
+def group_block(docs: np.ndarray, signatures: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between documents, larger id first, with their estimated similarity.
+
+    All documents that can be reached from each other through similar ones are joined.
+    """
     order = np.argsort(docs, kind="stable")
     docs, signatures = docs[order], signatures[order]
-    least = (similarity - SLACK) * signatures.shape[1]
-    group, unseen = np.full(len(docs), -1), np.arange(len(docs))
+    source, estimate, unseen = np.full(len(docs), -1), np.zeros(len(docs)), np.arange(len(docs))
     while len(unseen):
-        first, unseen = unseen[0], unseen[1:]
-        group[first], reached = first, [first]
+        reached, unseen = [unseen[0]], unseen[1:]
         while reached and len(unseen):
-            near = (signatures[unseen] == signatures[reached.pop()]).sum(axis=1) >= least
-            group[unseen[near]] = first
+            at = reached.pop()
+            alike = (signatures[unseen] == signatures[at]).mean(axis=1)
+            near = alike >= similarity - SLACK
+            source[unseen[near]], estimate[unseen[near]] = at, alike[near]
             reached += unseen[near].tolist()
             unseen = unseen[~near]
-    linked = group != np.arange(len(docs))
-    return docs[linked], docs[group[linked]]
+    linked = source >= 0
+    a, b = docs[linked], docs[source[linked]]
+    return np.maximum(a, b), np.minimum(a, b), estimate[linked]
 
 
 def compare_blocks(placed: DataFrame, rows: int, texts: DataFrame, similarity: float) -> DataFrame:
@@ -194,14 +199,46 @@ def compare_blocks(placed: DataFrame, rows: int, texts: DataFrame, similarity: f
         starts = np.flatnonzero((np.diff(band) != 0) | (np.diff(block_no) != 0)) + 1
         found = [group_block(docs[i:j], signatures[i:j], similarity)
                  for i, j in zip([0, *starts], [*starts, len(docs)], strict=True)]
-        a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-        return pa.table({"doc_id": pa.array(a, pa.int64()), "group_id": pa.array(b, pa.int64())})
+        a, b, estimate = (np.concatenate(side) for side in zip(*found, strict=True))
+        return pa.table({"doc_id": pa.array(a, pa.int64()), "group_id": pa.array(b, pa.int64()), "estimate": estimate})
 
     call = F.pmod(F.xxhash64("band", "block"), F.lit(calls))
     return (placed.join(texts.select("doc_id", "signature"), "doc_id")
             .groupBy(call.alias("call")).applyInArrow(compare, LINKS).distinct())
 
 
+def run_similarity(left: list[str], right: list[str]) -> np.ndarray:
+    """The weighted similarity of each pair of texts: common word runs over all runs."""
+    n = len(left)
+    owner, run, count, _ = word_runs(left + right)
+    order = np.lexsort((run, owner % n))
+    pair, run, count = owner[order] % n, run[order], count[order]
+    shared = np.flatnonzero((pair[1:] == pair[:-1]) & (run[1:] == run[:-1]))
+    common = np.bincount(pair[shared], np.minimum(count[shared], count[shared + 1]), n)
+    return common / np.maximum(np.bincount(pair, count, n) - common, 1)
+
+
+def confirm(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The links whose texts are similar enough; only doubtful ones are looked up."""
+    links = staged(links, "candidates")
+    doubtful = links.filter(F.col("estimate") < similarity + SLACK)
+    ends = doubtful.select(F.explode(F.array("doc_id", "group_id")).alias("doc_id")).distinct()
+    texts = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ends, "doc_id", "left_semi")
+                   .dropDuplicates(["doc_id"]), "doubtful-texts")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                left, right = ([t or "" for t in part.column(c).to_pylist()] for c in ("left_text", "right_text"))
+                yield part.select(["doc_id", "group_id", "estimate"]).filter(pa.array(run_similarity(left, right) >= similarity))
+
+    pairs = (doubtful.join(texts.withColumnRenamed("text", "left_text"), "doc_id")
+             .join(texts.select(F.col("doc_id").alias("group_id"), F.col("text").alias("right_text")), "group_id")
+             .select("doc_id", "group_id", "estimate", "left_text", "right_text"))
+    return links.filter(F.col("estimate") >= similarity + SLACK).union(pairs.mapInArrow(compare, LINKS))
+
+
 def part_of(parts: Column, salt: int) -> Column:
     """One of ``parts`` numbers from 0, by the hash of a document in its band."""
     return F.pmod(F.xxhash64("band", "doc_id", F.lit(salt)), parts)
@@ -211,10 +248,11 @@ def all_of(parts: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), parts - 1)
 
 
-def find_links(texts: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
+def find_links(texts: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK, docs: DataFrame | None = None) -> DataFrame:
     """Links between similar texts that share a band; ``texts`` is a stored sketch.
 
-    The links join all similar texts of a bucket, directly or through others.
+    The links join all similar texts of a bucket, directly or through others. Without ``docs``,
+    whose texts settle doubtful cases, the estimates decide.
     """
     hits = texts.select("doc_id", F.explode("bands").alias("band"))
     sizes = hits.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least"),
@@ -227,11 +265,14 @@ def find_links(texts: DataFrame, similarity: float = SIMILARITY, block: int = BL
     shared = F.when(rank < SHARED, all_of(blocks)).otherwise(F.array(part_of(blocks, 1)))
     placed = hits.join(buckets, "band").select("doc_id", "band", F.explode(shared).alias("block"))
     links = compare_blocks(placed, buckets.agg(F.sum("size")).first()[0] or 0, texts, similarity)
+    if docs is not None:
+        links = confirm(links, docs, similarity)
     crowded = buckets.filter(F.col("size") > block)
     if crowded.isEmpty():
         return links
     links = staged(links, "block-links")
-    return links.union(link_strays(hits.join(crowded, "band"), connect(links), texts, similarity, block))
+    strays = link_strays(hits.join(crowded, "band"), connect(links), texts, similarity, block)
+    return links.union(strays if docs is None else confirm(strays, docs, similarity))
 
 
 def link_strays(crowd: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float, block: int) -> DataFrame:
@@ -284,7 +325,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Each document's group: ``doc_id``, ``group_id`` (its smallest id) and ``kept``.
 
     Documents with the same words in lower case are one text. Texts are linked from a
-    weighted similarity of ``similarity`` on, as estimated from 256 coordinates, less ``SLACK``. A null text is an
+    weighted similarity of ``similarity`` on. A null text is an
     empty one, and all texts without words are one group. Rows with equal ids are one document;
     rows without an id are left alone: their group is null and they are kept.
     """
@@ -296,7 +337,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                      .groupBy("doc_id").agg(F.min("text_id").alias("text_id")), "members")
     texts = staged(known.join(first, (known.content == first.content) & (F.col("doc_id") == F.col("text_id")), "left_semi")
                    .dropDuplicates(["doc_id"]).select("doc_id", "bands", "signature"), "texts")
-    groups = connect(find_links(texts, similarity)).withColumnRenamed("doc_id", "text_id")
+    groups = connect(find_links(texts, similarity, docs=docs)).withColumnRenamed("doc_id", "text_id")
     grouped = members.join(groups, "text_id", "left").select("doc_id", F.coalesce("group_id", "text_id").alias("group_id"))
     nameless = sketches.filter(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("long").alias("group_id"))
     return grouped.unionByName(nameless).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
