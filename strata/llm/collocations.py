@@ -25,6 +25,7 @@ from strata.sources.landed import read_landed
 TOP = 2000
 LEAST = 10
 SCALE = 1_000_000
+SHARES = 64
 
 #: A phrase goes if a longer one has at least this share of its occurrences.
 ABSORBED_PERCENT = 50
@@ -136,9 +137,15 @@ def drop_absorbed(pairs: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def best(rows: DataFrame, order: list[Column], top: int) -> DataFrame:
-    """The first ``top`` rows of each language, with their ``rank``."""
-    ranks = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("rank", ranks).filter(F.col("rank") <= top)
+    """The first ``top`` rows of each language, with their ``rank``.
+
+    Shares of a language are ranked first, so that no task sees more than the best of each.
+    """
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(SHARES))
+    for group in (["lang", share], ["lang"]):
+        ranks = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("rank", ranks).filter(F.col("rank") <= top)
+    return rows
 
 
 def mine_phrases(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFrame:
