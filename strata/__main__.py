@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--lake", required=True)
     p.add_argument("--trigger", default="availableNow", help='"availableNow" or an interval such as "30 seconds"')
     p.add_argument("--watermark", default=None, help="bound deduplication state, e.g. \"2 hours\"")
+    p.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="day that activity counts back from (today)")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     for name, counts in sorted(run.metrics.items()):
         print(f"{name}\t{counts}")
-    for table, rows in refresh_stream_marts(spark, paths).items():
+    for table, rows in refresh_stream_marts(spark, paths, args.as_of or dt.datetime.now(dt.timezone.utc).date()).items():
         print(f"{table}\t{rows}")
     return 0
 

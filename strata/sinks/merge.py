@@ -19,10 +19,19 @@ from strata.operators.dedup import latest_per_key
 from strata.session import shared_dir
 from strata.sinks.tables import ExclusiveWriter, WriteResult, read_table, refuse_streamed, table_exists, write_table
 
-BUCKET_COLUMN = "_key_bucket"
+#: Start of the bucket column's name; the number of buckets follows, so a table tells how it was cut.
+BUCKET_COLUMN = "_key_bucket_"
 DEFAULT_BUCKETS = 64
 
 
+def bucket_column(table: DataFrame) -> str:
+    """The bucket column of a merged table."""
+    found = [c for c in table.columns if c.startswith(BUCKET_COLUMN)]
+    if len(found) != 1:
+        raise ValueError("the table was not written by upserts")
+    return found[0]
+
+
 def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -38,7 +47,8 @@ def upsert(
     """Merge ``batch`` into the table at ``path``: per key keep the row ranked first.
 
     On a full tie between the stored row and a batch row the stored row stays, so
-    applying the same batch again changes nothing.
+    applying the same batch again changes nothing. A table keeps its number of ``buckets``;
+    another number is refused.
     """
     spark = batch.sparkSession
     shared_dir(spark)
@@ -47,21 +57,25 @@ def upsert(
 
 
 def _merge(spark, batch, path, key, order_by, tie_break, buckets) -> WriteResult:
-    incoming = batch.withColumn(BUCKET_COLUMN, key_bucket(key, buckets)).withColumn("__stored", F.lit(0))
+    bucket = f"{BUCKET_COLUMN}{buckets}"
+    incoming = batch.withColumn(bucket, key_bucket(key, buckets)).withColumn("__stored", F.lit(0))
     if table_exists(spark, path):
         refuse_streamed(spark, path)
         stored = read_table(spark, path)
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        affected = stored.join(touched, BUCKET_COLUMN, "left_semi").withColumn("__stored", F.lit(1))
+        if bucket_column(stored) != bucket:
+            raise ValueError(f"{path} is cut by {bucket_column(stored)}, not into {buckets} buckets")
+        touched = incoming.select(bucket).distinct()
+        affected = stored.join(touched, bucket, "left_semi").withColumn("__stored", F.lit(1))
         candidates = affected.unionByName(incoming)
     else:
         candidates = incoming
     ranking = list(order_by) + [F.col("__stored").desc()]
     merged = latest_per_key(candidates, [key], ranking, tie_break=tie_break).drop("__stored")
     pinned = merged.checkpoint(eager=True)
-    return write_table(pinned, path, mode="overwrite", partition_by=[BUCKET_COLUMN], dynamic_overwrite=True)
+    return write_table(pinned, path, mode="overwrite", partition_by=[bucket], dynamic_overwrite=True)
 
 
 def read_upserted(spark, path: str) -> DataFrame:
     """The merged table without its bucket column."""
-    return read_table(spark, path).drop(BUCKET_COLUMN)
+    table = read_table(spark, path)
+    return table.drop(bucket_column(table))

@@ -18,3 +18,7 @@ def test_event_flow_from_the_command_line(spark, scratch, capsys):
     assert main(["stream", "--records", records, "--lake", f"{scratch}/flow"]) == 0
     out = capsys.readouterr().out
     assert "valid_json" in out and "user_360" in out
+    # The events are from 2025: nobody is active today, but many were on the last day of April.
+    assert spark.read.parquet(f"{scratch}/flow/tables/user_360").where("is_active_30d").isEmpty()
+    assert main(["stream", "--records", records, "--lake", f"{scratch}/flow", "--as-of", "2025-04-30"]) == 0
+    assert not spark.read.parquet(f"{scratch}/flow/tables/user_360").where("is_active_30d").isEmpty()

@@ -16,7 +16,7 @@ from strata.plans.marts import approx_daily_active_users, daily_usage_metrics
 from strata.plans.staging import stg_events, stg_users, upsert_users
 from strata.plans.star import fact_sessions, silver_inputs
 from strata.sinks.layout import compact_table, count_files, register_table, table_statistics, write_clustered, zorder_table
-from strata.sinks.merge import read_upserted
+from strata.sinks.merge import read_upserted, upsert
 from strata.sinks.tables import read_table, write_table
 from strata.sources.landed import read_landed
 from strata.sources.rest import fetch_pages
@@ -131,6 +131,15 @@ def test_upsert_matches_full_build_and_is_idempotent(spark, scratch):
     assert len(cols) == 10
 
 
+def test_upsert_refuses_another_number_of_buckets(spark, scratch):
+    path = f"{scratch}/users"
+    rows = spark.range(100).withColumn("v", F.lit(1))
+    upsert(rows, path, "id", [F.col("v").desc()])
+    with pytest.raises(ValueError, match="32"):
+        upsert(rows, path, "id", [F.col("v").desc()], buckets=32)
+    assert read_upserted(spark, path).count() == 100 and read_upserted(spark, path).columns == ["id", "v"]
+
+
 def _brute_force_rest(pages):
     iso = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
 
