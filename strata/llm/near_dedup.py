@@ -219,9 +219,22 @@ def run_similarity(left: list[str], right: list[str]) -> np.ndarray:
 
 
 def confirm(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The links whose texts are similar enough; only doubtful ones are looked up."""
+    """The links whose texts are similar enough.
+
+    Certain links form groups first. Texts are looked up only where doubtful links lead from one
+    such group to another, for the most similar pair between the two.
+    """
     links = staged(links, "candidates")
-    doubtful = links.filter(F.col("estimate") < similarity + SLACK)
+    certain = links.filter(F.col("estimate") >= similarity + SLACK)
+    groups = staged(connect(certain), "certain-groups")
+    from_group = groups.select("doc_id", F.col("group_id").alias("a"))
+    to_group = groups.select(F.col("doc_id").alias("group_id"), F.col("group_id").alias("b"))
+    between = (links.filter(F.col("estimate") < similarity + SLACK)
+               .join(from_group, "doc_id", "left").join(to_group, "group_id", "left")
+               .withColumn("a", F.coalesce("a", "doc_id")).withColumn("b", F.coalesce("b", "group_id")).filter("a != b"))
+    doubtful = staged(between.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+                      .agg(F.max(F.struct("estimate", "doc_id", "group_id")).alias("link"))
+                      .select("link.doc_id", "link.group_id", "link.estimate"), "doubtful")
     ends = doubtful.select(F.explode(F.array("doc_id", "group_id")).alias("doc_id")).distinct()
     texts = staged(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ends, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "doubtful-texts")
@@ -236,7 +249,7 @@ def confirm(links: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     pairs = (doubtful.join(texts.withColumnRenamed("text", "left_text"), "doc_id")
              .join(texts.select(F.col("doc_id").alias("group_id"), F.col("text").alias("right_text")), "group_id")
              .select("doc_id", "group_id", "estimate", "left_text", "right_text"))
-    return links.filter(F.col("estimate") >= similarity + SLACK).union(pairs.mapInArrow(compare, LINKS))
+    return certain.union(pairs.mapInArrow(compare, LINKS))
 
 
 def part_of(parts: Column, salt: int) -> Column:
