@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.names import free_name
 from strata.llm.staging import staged
 from strata.sources.landed import read_landed
 
@@ -68,17 +69,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     The row with the smallest ``doc_id`` stays; of rows that repeat its id and text, any one.
     """
     found = staged(find_copies(docs), "copies")
-    keys = ["doc_id", "digest"]
-    marked = docs.withColumn("digest", sha256(F.regexp_replace(
+    digest = free_name(docs, "digest")
+    marked = docs.withColumn(digest, sha256(F.regexp_replace(
         F.coalesce(F.col("text").cast("string"), F.lit("")), SPACES, " ")))
 
     def match(listed: DataFrame, how: str) -> DataFrame:
-        listed = listed.select(*[F.col(k).alias(f"listed_{k}") for k in keys])
-        same = [F.col(k).eqNullSafe(F.col(f"listed_{k}")) for k in keys]
-        return marked.join(listed, same[0] & same[1], how)
+        same = marked["doc_id"].eqNullSafe(listed["doc_id"]) & (marked[digest] == listed["digest"])
+        return marked.join(listed, same, how)
 
     single = match(found.filter(~F.col("kept") | (F.col("repeats") > 1)), "left_anti")
-    repeated = match(found.filter(F.col("kept") & (F.col("repeats") > 1)), "left_semi").dropDuplicates(keys)
+    repeated = match(found.filter(F.col("kept") & (F.col("repeats") > 1)), "left_semi").dropDuplicates(["doc_id", digest])
     return single.unionByName(repeated).select(docs.columns)
 
 

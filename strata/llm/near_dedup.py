@@ -358,8 +358,8 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents that are the first of their group, all columns as they were."""
-    dropped = staged(near_groups(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")), "dropped")
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = staged(near_groups(docs).filter(~F.col("kept")).select("doc_id"), "dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def run_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

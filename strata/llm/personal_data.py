@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.names import free_name
 from strata.llm.staging import staged
 from strata.sources.landed import read_landed
 
@@ -181,17 +182,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and rows that repeat an id and text have the same spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    seeded = docs.withColumns({"seeds": seed_spans(text), "text_hash": F.xxhash64("text")})
-    hits = staged(candidates(seeded.select("doc_id", "text", "text_hash", "seeds")), "candidates")
+    text_hash = free_name(docs, "text_hash")
+    seeded = docs.withColumns({"seeds": seed_spans(text), text_hash: F.xxhash64("text")})
+    hits = staged(candidates(seeded.select("doc_id", "text", F.col(text_hash).alias("text_hash"), "seeds")), "candidates")
     added = (hits.filter(F.col("seed").isNull() & ~disproved(F.col("token")))
              .withColumn("pattern", F.explode("patterns")).join(trusted_patterns(hits), "pattern")
              .groupBy(F.col("doc_id").alias("added_id"), F.col("text_hash").alias("added_hash"), "start", "end")
              .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")).groupBy("added_id", "added_hash")
              .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
-    same = F.col("doc_id").eqNullSafe(F.col("added_id")) & (F.col("text_hash") == F.col("added_hash"))
-    spans = F.sort_array(F.concat("seeds", F.coalesce("added", F.array().cast(FOUND))))
+    same = seeded["doc_id"].eqNullSafe(added["added_id"]) & (seeded[text_hash] == added["added_hash"])
+    spans = F.sort_array(F.concat(seeded["seeds"], F.coalesce(added["added"], F.array().cast(FOUND))))
     return (seeded.join(added, same, "left").withColumn("spans", spans)
-            .drop("text_hash", "added_id", "added_hash", "added"))
+            .drop(seeded[text_hash], added["added_id"], added["added_hash"], added["added"]))
 
 
 def mask(text: Column, spans: Column) -> Column:

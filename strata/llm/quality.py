@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.names import free_name
 from strata.sources.landed import read_landed
 
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
@@ -93,7 +94,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MA
     chosen = (trusted.select(F.col("doc_id").alias("trusted_id")).dropna().distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counts = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
+    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
               .select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(words_of(text)).alias("word"))
               .groupBy(bucket(F.col("word")).alias("bucket"))
               .agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("all")).collect())
@@ -134,9 +135,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                         (~failed & (counts["score"] >= THRESHOLD)).alias("kept"))
 
     # One expression, so that a later filter on a part of it doesn't repeat its steps.
-    judged = docs.withColumn("quality_of_text", bound(words_of(text), lambda words: bound(measure(words), judge)))
-    return judged.withColumns({name: F.col("quality_of_text")[name] for name in [*COUNTS, "base_failed", "kept"]}
-                              ).drop("quality_of_text")
+    found = free_name(docs, "found")
+    judged = docs.withColumn(found, bound(words_of(text), lambda words: bound(measure(words), judge)))
+    return judged.withColumns({name: F.col(found)[name] for name in [*COUNTS, "base_failed", "kept"]}
+                              ).drop(found)
 
 
 def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:

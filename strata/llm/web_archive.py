@@ -22,7 +22,7 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import staged
@@ -72,7 +72,7 @@ def read_arc(source: BinaryIO) -> Iterator[ArcRecord]:
     while line := source.readline():
         if not line.strip():
             continue
-        fields = dict(zip(names, line.decode("utf-8", "replace").rstrip("\r\n").split(" "), strict=True))
+        fields = dict(zip(names, line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1), strict=True))
         block = source.read(int(fields["length"]))
         if len(block) < int(fields["length"]):
             raise ValueError(f"the archive ends within the record of {fields['url']}")
@@ -152,6 +152,7 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, ord
     ``order`` (over the columns of ``list_arc_records``) says which of several records with
     one payload is the response; by default the first in the first file. Finished files are
     listed in an index table beside them, and a repeated task writes a file of its own.
+    An ARC file without records gives no WARC file. Each archive is converted in its own task.
     """
     entries = staged(list_arc_records(spark, arc_folder), "arc-records")
     marked = find_revisits(entries, F.struct("path", "record") if order is None else order)
@@ -167,7 +168,10 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, ord
                 out.write(warc_record(record, record_id(path, i), refers_to[i]))
         return pa.table({"path": [made]})
 
-    (marked.select("path", "record", "refers_to").groupBy("path").applyInArrow(convert, "path string")
+    archives = staged(entries.select("path").distinct().select(
+        "path", (F.row_number().over(Window.orderBy("path")) - 1).alias("archive")), "archives")
+    (marked.select("path", "record", "refers_to").join(archives, "path")
+     .repartitionById(max(1, archives.count()), "archive").groupBy("archive").applyInArrow(convert, "path string")
      .write.parquet(f"{warc_folder}/index"))
 
 

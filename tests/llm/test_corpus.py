@@ -5,6 +5,7 @@ import io
 import itertools
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from strata.llm.personal_data import KINDS, find_personal_data, mask
 from strata.llm.quality import judge_quality
 from strata.llm.sharding import choose_cuts, shard_by_bytes
 from strata.llm.url_rules import RULES, judge_urls, rule_table
-from strata.llm.web_archive import find_revisits, read_arc, read_warc, warc_record
+from strata.llm.web_archive import convert_archives, find_revisits, read_arc, read_archives, read_warc, warc_record
 
 # Column names that the operators use themselves.
 SCHEMA = "doc_id long, text string, digest string, kept string, spans string, size string"
@@ -200,3 +201,32 @@ def test_repeated_payloads_refer_to_the_first(spark):
     entries = spark.createDataFrame(rows, "record_id string, payload_bytes long, payload_digest string")
     marked = {r.record_id: r.refers_to for r in find_revisits(entries, F.col("record_id")).collect()}
     assert marked == {"a": None, "b": None, "c": "a", "d": None}
+
+
+def test_columns_of_the_caller_keep_their_values(spark):
+    names = ["digest", "text_hash", "added_id", "added_hash", "added", "dropped_id", "trusted_id", "listed_doc_id", "found", "archive"]
+    docs = spark.range(4).selectExpr("id as doc_id", "concat('text ', id % 3, ' a@b.org') as text",
+                                     *[f"concat('{c}', id) as {c}" for c in names])
+    labelled = docs.select("doc_id").limit(1)
+    jobs = [drop_copies, drop_near_copies, find_personal_data, lambda d: judge_quality(d, labelled)]
+    for job, ids in zip(jobs, [[0, 1, 2], [0, 1, 2], [0, 1, 2, 3], [0, 1, 2, 3]], strict=True):
+        rows = sorted(map(tuple, job(docs).select("doc_id", *names).collect()))
+        assert rows == [(i, *[f"{c}{i}" for c in names]) for i in ids]
+
+
+def test_each_archive_is_converted_in_its_own_task(spark, scratch):
+    Path(f"{scratch}/arc").mkdir()
+    payload = "<p>" + "same page " * 20
+    for n in range(5):  # Made-up archives; the second URL of each holds a space.
+        about = "1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+        records = [(f"http://x.org/{n}", payload), (f"http://x.org/a page {n}", f"page {n}"), (f"http://x.org/{n}/empty", "")]
+        text = f"filedesc://{n}.arc 0.0.0.0 20250401000000 text/plain {len(about)}\n{about}\n" + "".join(
+            f"{url} 1.2.3.4 20250401000000 text/html {len(body)}\n{body}\n" for url, body in records)
+        Path(f"{scratch}/arc/{n}.arc").write_text(text)
+    convert_archives(spark, f"{scratch}/arc", f"{scratch}/warc")
+    rows = read_archives(spark, f"{scratch}/warc").collect()
+    assert Counter(r.record_type for r in rows) == {"resource": 11, "revisit": 4}
+    first = next(r for r in rows if r.record_type == "resource" and r.payload_bytes == len(payload))
+    assert {r.refers_to for r in rows if r.record_type == "revisit"} == {first.record_id}
+    assert sum("/a page " in r.url for r in rows) == 5
+    assert len(list(Path(f"{scratch}/warc/index").glob("part-*"))) == 5
