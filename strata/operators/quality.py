@@ -84,8 +84,11 @@ def _known(expectations: Sequence[Expectation], strict: bool) -> list[Expectatio
     return kept
 
 
-def validation_report(df: DataFrame, expectations: Sequence[Expectation], strict: bool = False) -> DataFrame:
-    """One row per expectation with counts and success; the data is unchanged."""
+def validation_report(df: DataFrame, expectations: Sequence[Expectation], strict: bool = True) -> DataFrame:
+    """One row per expectation with counts and success; the data is unchanged.
+
+    An unknown expectation type raises ``ValueError``, or is skipped if not ``strict``.
+    """
     expectations = _known(expectations, strict)
     columns = sorted({e["column"] for e in expectations})
     aggs = [F.count(F.lit(1)).alias("__rows")]

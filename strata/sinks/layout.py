@@ -22,7 +22,7 @@ from strata.sinks.tables import ExclusiveWriter, WriteResult, read_table, refuse
 
 log = logging.getLogger(__name__)
 
-Z_BITS = 16  # bits per column in the interleaved Z-value
+Z_BITS = 16  # bits per column in the interleaved Z-value; fewer where all would not fit into a long
 
 
 def _pinned(spark: SparkSession, path: str) -> DataFrame:
@@ -112,7 +112,7 @@ def zorder_frame(df: DataFrame, columns: Sequence[str], bits: int = Z_BITS) -> D
     rank table is broadcast only when its row count is checked to be small, else it
     joins by shuffle.
     """
-    out = df
+    out, bits = df, min(bits, 63 // len(columns))
     ranks = []
     for i, c in enumerate(columns):
         values = dense_keys(df.select(c).distinct(), [c], f"__rank{i}")

@@ -90,7 +90,10 @@ def write_table(
     A partitioned write is rebalanced on its partition columns first, so each
     partition value is written by few tasks (adaptive execution splits a hot value
     across several) instead of every task leaving a small file in every partition.
+    A table that a stream writes or reads can't be overwritten.
     """
+    if mode == "overwrite":
+        refuse_streamed(df.sparkSession, path)
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     obs = Observation()
