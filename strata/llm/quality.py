@@ -1,11 +1,12 @@
 """Quality rules for documents: counts of known faults, and a comparison with trusted text.
 
-Each word gives one n-gram, its last ``NGRAM`` characters, hashed into a fixed number of
-buckets. Two multinomials over the buckets are counted, one in documents that people
-labelled as good and one in the whole corpus. A document's score is the log-likelihood
-ratio of the two per word. Text like the trusted documents scores about zero; marks,
-capitals or separators after every word push it far below, and a fixed threshold then
-rejects the document.
+Each word gives three n-grams: its last ``NGRAM`` characters, the word itself, and the word
+with the one after it. They are hashed into a fixed number of buckets. Two multinomials over
+the buckets are counted, one in documents that people labelled as good and one in the whole
+corpus. A document's score is the log-likelihood ratio of the two per word. Text like the
+trusted documents scores about zero. Marks, capitals or separators after every word, or words
+in an order that only untrusted text has, push it below, and a fixed threshold then rejects
+the document.
 
 Everything is a Spark SQL expression; no text leaves the JVM.
 """
@@ -28,7 +29,10 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 NGRAM = 3
-BUCKETS = 4096
+#: Buckets of word endings, and those that words and word pairs share.
+ENDING_BUCKETS = 4096
+WORD_BUCKETS = 12288
+BUCKETS = ENDING_BUCKETS + WORD_BUCKETS
 THRESHOLD = -0.5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]
@@ -80,8 +84,15 @@ def repeated_words(words: Column) -> Column:
     return bound(windows, among)
 
 
-def bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.right(word, F.lit(NGRAM))), F.lit(BUCKETS)).cast("int")
+def buckets(words: Column) -> Column:
+    """The buckets of each word's three n-grams, one array for each word."""
+    def hashed(size: int, *parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(size)).cast("int")
+
+    return F.transform(words, lambda word, i: F.array(
+        hashed(ENDING_BUCKETS, F.right(word, F.lit(NGRAM))),
+        ENDING_BUCKETS + hashed(WORD_BUCKETS, word),
+        ENDING_BUCKETS + hashed(WORD_BUCKETS, word, F.coalesce(F.get(words, i + 1), F.lit("")))))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> list[float]:
@@ -89,20 +100,21 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MA
 
     ``trusted`` has a ``doc_id`` per trusted document; with more than ``max_trusted`` of
     them, those with the smallest hashes count. All documents count towards the corpus.
-    Without trusted text every ratio is zero.
+    Trusted counts start from ``BUCKETS`` n-grams dealt as in the corpus, so that little
+    trusted text gives ratios near zero, and none gives zeros.
     """
     chosen = (trusted.select(F.col("doc_id").alias("trusted_id")).dropna().distinct()
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(words_of(text)).alias("word"))
-              .groupBy(bucket(F.col("word")).alias("bucket"))
+              .select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(F.flatten(bound(words_of(text), buckets))).alias("bucket"))
+              .groupBy("bucket")
               .agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("all")).collect())
     good, everything = sum(r["good"] for r in counts), sum(r["all"] for r in counts)
     ratios = [0.0] * BUCKETS
-    for r in counts if good else []:
-        ratios[r["bucket"]] = (math.log((r["good"] + 1) / (good + BUCKETS))
-                               - math.log((r["all"] + 1) / (everything + BUCKETS)))
+    for r in counts:
+        share = r["all"] / everything
+        ratios[r["bucket"]] = math.log((r["good"] / share + BUCKETS) / (good + BUCKETS))
     return ratios
 
 
@@ -115,11 +127,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A null text has no words and fails. Other columns stay; columns with these names are
     replaced. Each input row gives one row.
     """
-    ratios = F.lit(likelihood_ratios(docs, trusted))
+    # One text that Spark turns into an array once, in place of a literal for each bucket.
+    ratios = F.split(F.lit(",".join(map(repr, likelihood_ratios(docs, trusted)))), ",").cast("array<double>")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def measure(words: Column) -> Column:
-        total = F.aggregate(words, F.lit(0.0), lambda a, w: a + F.get(ratios, bucket(w)))
+        total = F.aggregate(buckets(words), F.lit(0.0), lambda a, b: a + F.get(ratios, b[0]) + F.get(ratios, b[1])
+                            + F.get(ratios, b[2]))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(without(text, SPACE_CHARACTERS)).cast("long").alias("word_chars"),

@@ -111,6 +111,19 @@ def test_marks_after_every_word_are_rejected(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_words_out_of_order_lower_the_score(spark):
+    # Made-up texts: the good ones follow one order of words, the others use the same words shuffled.
+    order = [f"word{i}and" for i in range(80)]
+    good = [" ".join(order[i:] + order[:i]) for i in range(0, 80, 2)]
+    rng = np.random.default_rng(5)
+    docs = table(spark, enumerate(good + [" ".join(rng.permutation(order)) for _ in good]))
+    scores = {r.doc_id: r.score for r in judge_quality(docs, docs.filter("doc_id < 20").select("doc_id")).collect()}
+    held_out = [scores[i] for i in range(20, 40)]
+    assert max(scores[i] for i in range(40, 80)) < min(held_out) - 0.1
+    nothing_trusted = judge_quality(docs, docs.select("doc_id").limit(0))
+    assert nothing_trusted.filter("abs(score) > 1e-9").count() == 0
+
+
 def test_personal_data(spark, odd):
     # Made-up identifiers for the test.
     text = "é a@b.cc%x@d.ee 1.2.3.4 999.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (212) 555-0100."
