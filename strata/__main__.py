@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         return 0
 
-    from strata.streaming.flow import FlowPaths, refresh_stream_marts, run_event_flow
+    from strata.streaming.flow import FlowPaths, refresh_stream_marts, refresh_while_running, run_event_flow
     from strata.streaming.kafka import RAW_TOPIC, read_captured_records, read_kafka
 
     records = (read_captured_records(spark, args.records) if args.records
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     paths = FlowPaths(args.lake)
     run = run_event_flow(spark, records, paths, args.trigger, args.watermark)
     if args.trigger != "availableNow":
-        spark.streams.awaitAnyTermination()
+        refresh_while_running(spark, run, args.as_of)
         return 0
     for name, counts in sorted(run.metrics.items()):
         print(f"{name}\t{counts}")

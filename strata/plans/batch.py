@@ -29,10 +29,10 @@ from strata.plans.marts import (
 )
 from strata.plans.staging import stg_events, stg_users
 from strata.plans.star import check_and_enforce, dim_models, dim_models_constraints
-from strata.session import run_folder
+from strata.session import run_folder, shared_dir
 from strata.sinks.layout import register_table, table_statistics, write_clustered
-from strata.sinks.tables import read_table, write_table
-from strata.sources.landed import read_landed, stream_landed
+from strata.sinks.tables import read_table, table_exists, write_table
+from strata.sources.landed import landed_files, read_landed, stream_landed
 from strata.streaming.flow import run_to_end, start_append
 
 log = logging.getLogger(__name__)
@@ -90,9 +90,26 @@ def _count(spark: SparkSession, path: str) -> int:
 
 def load_new_files(spark: SparkSession, source_dir: str, landed: str, typed: Callable[[DataFrame], DataFrame],
                    lake: Lake, table: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Append the files of a landed table that no earlier call has loaded to a bronze table."""
+    """Append the files of a landed table that no earlier call has loaded to a bronze table.
+
+    A loaded file that was replaced under its name stops the load, as its old rows are in
+    the table already; land changed rows under a new name. Each file's length and time are
+    noted after its load, so a file replaced after a run that broke off before that passes unseen.
+    """
+    shared_dir(spark)
+    files, noted = landed_files(spark, source_dir, landed).checkpoint(eager=True), lake.path("_loaded_files", table)
+    if table_exists(spark, noted):
+        loaded = read_table(spark, noted).withColumnsRenamed({"length": "old_length", "modificationTime": "old_time"})
+        replaced = (files.join(loaded, "path")
+                    .where((F.col("length") != F.col("old_length")) | (F.col("modificationTime") != F.col("old_time")))
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("path")).first())
+        if replaced["n"]:
+            raise ValueError(f"{replaced['n']} loaded files of {landed} were replaced, the first {replaced['path']}")
+        files = files.join(loaded, "path", "left_anti").checkpoint(eager=True)
     rows = typed(stream_landed(spark, source_dir, landed))
     run_to_end(start_append(rows, lake.path("bronze", table), lake.path("_loaded", table), partition_by=partition_by))
+    if not files.isEmpty():
+        write_table(files, noted, mode="append")
 
 
 def nightly_batch(spark: SparkSession, source_dir: str, lake: Lake, as_of: dt.date | None = None) -> BatchRun:

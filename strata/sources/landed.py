@@ -20,6 +20,12 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(source_dir, name))
 
 
+def landed_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Path, length and modification time of each file of a landed table, without reading the files."""
+    files = spark.read.format("binaryFile").load(landed_path(source_dir, name))
+    return files.select("path", "length", "modificationTime")
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream the files of a folder, or one file: its folder filtered to that file's name."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

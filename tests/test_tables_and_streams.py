@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 import re
+import threading
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +24,9 @@ from strata.sources.landed import read_landed
 from strata.sources.rest import fetch_pages
 from strata.plans.ingest import ingest_rest_users
 from strata.streaming.events import parse_raw_events
-from strata.streaming.flow import FlowPaths, run_event_flow, run_to_end, stream_new_rows, stream_raw_capture
+from strata.streaming.flow import (
+    FlowPaths, refresh_while_running, run_event_flow, run_to_end, stream_new_rows, stream_raw_capture,
+)
 from strata.streaming.kafka import raw_capture, read_captured_records
 from tests.conftest import sf_dir
 
@@ -401,6 +405,44 @@ def test_landed_files_are_loaded_once(spark, scratch):
     assert multiset(loaded) == multiset(bronze_users(read_landed(spark, source, "user_records")))
 
 
+def test_replaced_landed_files_stop_the_load(spark, scratch):
+    lake, folder = Lake(f"{scratch}/lake"), f"{scratch}/user_records.parquet"
+    os.makedirs(folder)
+    users = pq.read_table(f"{sf_dir('0.001')}/user_records.parquet")
+    pq.write_table(users.slice(0, 3), f"{folder}/a.parquet")
+    load_new_files(spark, scratch, "user_records", bronze_users, lake, "users")
+    pq.write_table(users.slice(3, 4), f"{folder}/b.parquet")
+    load_new_files(spark, scratch, "user_records", bronze_users, lake, "users")
+    assert read_table(spark, lake.path("bronze", "users")).count() == 7
+    pq.write_table(users.slice(0, 5), f"{folder}/a.parquet")
+    with pytest.raises(ValueError, match="1 loaded files of user_records were replaced"):
+        load_new_files(spark, scratch, "user_records", bronze_users, lake, "users")
+
+
+def test_continuous_flow_refreshes_marts_until_stopped(spark, scratch):
+    import pyarrow as pa
+
+    folder, schema, first, _ = _capture_parts(scratch)
+    pq.write_table(pa.Table.from_pylist(first, schema), os.path.join(folder, "part-1.parquet"))
+    paths = FlowPaths(os.path.join(scratch, "flow"))
+    run = run_event_flow(spark, read_captured_records(spark, folder), paths, "1 second")
+
+    def stop_after_refresh():
+        deadline = time.time() + 60
+        while not os.path.exists(f"{paths.table('user_360')}/_SUCCESS") and time.time() < deadline:
+            time.sleep(0.5)
+        for query in run.queries:
+            query.stop()
+
+    stopper = threading.Thread(target=stop_after_refresh)
+    stopper.start()
+    refresh_while_running(spark, run, every=2)
+    stopper.join()
+    clean = read_table(spark, paths.table("clean_events"))
+    assert clean.count() > 0
+    assert read_table(spark, paths.table("user_360")).count() == clean.select("user_id").distinct().count()
+
+
 def test_rewrites_refuse_a_table_that_a_stream_reads(spark, scratch):
     events = spark.sql("SELECT 'u' AS user_id, 'chat' AS event_type, TIMESTAMP '2025-01-01' AS event_timestamp")
     write_table(events, f"{scratch}/up")
