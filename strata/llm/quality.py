@@ -84,15 +84,14 @@ def repeated_words(words: Column) -> Column:
     return bound(windows, among)
 
 
-def buckets(words: Column) -> Column:
-    """The buckets of each word's three n-grams, one array for each word."""
+def buckets(word: Column, following: Column) -> Column:
+    """The buckets of a word's three n-grams; ``following`` is the next word, or null after the last."""
     def hashed(size: int, *parts: Column) -> Column:
         return F.pmod(F.xxhash64(*parts), F.lit(size)).cast("int")
 
-    return F.transform(words, lambda word, i: F.array(
-        hashed(ENDING_BUCKETS, F.right(word, F.lit(NGRAM))),
-        ENDING_BUCKETS + hashed(WORD_BUCKETS, word),
-        ENDING_BUCKETS + hashed(WORD_BUCKETS, word, F.coalesce(F.get(words, i + 1), F.lit("")))))
+    return F.array(hashed(ENDING_BUCKETS, F.right(word, F.lit(NGRAM))),
+                   ENDING_BUCKETS + hashed(WORD_BUCKETS, word),
+                   ENDING_BUCKETS + hashed(WORD_BUCKETS, word, F.coalesce(following, F.lit(""))))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> list[float]:
@@ -107,7 +106,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MA
               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.explode(F.flatten(bound(words_of(text), buckets))).alias("bucket"))
+              .select(F.col("trusted_id").isNotNull().cast("int").alias("good"), F.inline(bound(words_of(text), lambda w: F.arrays_zip(w, F.slice(w, F.lit(2), F.size(w)))))
+                      .alias("word", "following"))
+              .select("good", F.explode(buckets(F.col("word"), F.col("following"))).alias("bucket"))
               .groupBy("bucket")
               .agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("all")).collect())
     good, everything = sum(r["good"] for r in counts), sum(r["all"] for r in counts)
@@ -132,8 +133,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def measure(words: Column) -> Column:
-        total = F.aggregate(buckets(words), F.lit(0.0), lambda a, b: a + F.get(ratios, b[0]) + F.get(ratios, b[1])
-                            + F.get(ratios, b[2]))
+        total = F.aggregate(F.transform(words, lambda w, i: buckets(w, F.get(words, i + 1))), F.lit(0.0),
+                            lambda a, b: a + F.get(ratios, b[0]) + F.get(ratios, b[1]) + F.get(ratios, b[2]))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.char_length(without(text, SPACE_CHARACTERS)).cast("long").alias("word_chars"),
