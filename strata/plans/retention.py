@@ -74,10 +74,8 @@ def churn_scores(raw_events: DataFrame, as_of: dt.date = CHURN_AS_OF) -> DataFra
     known by ``as_of``. ``churned`` is what happened; the model never sees it. Without any earlier
     activity to learn from, each score is 0.5.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     shared_dir(raw_events.sparkSession)
     days = active_days(raw_events).checkpoint(eager=True)
@@ -88,10 +86,13 @@ def churn_scores(raw_events: DataFrame, as_of: dt.date = CHURN_AS_OF) -> DataFra
     users = with_outcome(activity_features(known, as_of), days, as_of)
     if past.isEmpty():
         return users.select("user_id", F.lit(0.5).alias("churn_probability"), "churned")
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
-                             LogisticRegression(regParam=0.01, maxIter=50)]).fit(past)
-    return model.transform(users).select(
-        "user_id", vector_to_array("probability")[1].alias("churn_probability"), "churned")
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(past)
+    model = LogisticRegression(regParam=0.01, maxIter=50).fit(vectors)
+    # A fitted model holds its session, which can't be sent to tasks once a query was observed; its weights can.
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray(), strict=True):
+        margin = margin + F.col(name) * F.lit(float(weight))
+    return users.select("user_id", (1 - 1 / (1 + F.exp(margin))).alias("churn_probability"), "churned")
 
 
 def run_user_retention(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from strata.functions.schemas import BRONZE_EVENTS_DDL
@@ -160,6 +161,14 @@ def test_churn_scores_ignore_what_comes_after(spark):
     assert {r.churn_probability for r in churn_scores(events.where("event_timestamp >= '2025-04-10'")).collect()} == {0.5}
 
 
+def test_churn_scores_after_an_observed_query(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    events = spark.createDataFrame([event(f"{u}{d}", at(d, month=3), user=u) for u, days in [("a", 32), ("b", 9), ("c", 30)]
+                                    for d in range(1, days)], BRONZE_EVENTS_DDL)
+    found = {r.user_id: r.churn_probability for r in churn_scores(events, at(1).date()).collect()}
+    assert 0 < found["a"] < 0.5 < found["b"] < 1
+
+
 def test_failing_url_is_asked_again_and_stops_no_other(spark):
     def get(request, headers, attempt):
         assert headers == {"Authorization": "made-up"}
