@@ -9,6 +9,7 @@ bounded sketch per group; distinct counts are exact.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,10 +160,17 @@ def build_dimension(source: DataFrame, dim_name: str, keys: list[str], attribute
 
 
 def approx_daily_active_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day and tenant (fixed-size state)."""
+    """HyperLogLog estimate of distinct users per day and tenant.
+
+    A sketch grows with the users it has seen, up to a fixed size set by ``rsd``, so the
+    many tenants with few users take little memory.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.106 / rsd))))
+    # Sketches leave out empty text, so they count hashes.
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     return (events.groupBy("event_date", "tenant_id")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("active_users_est")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(user, size)), F.lit(0)).alias("active_users_est")))
 
 
 def late_event_audit(events: DataFrame, threshold_hours: int = 24) -> DataFrame:

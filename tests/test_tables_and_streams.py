@@ -119,6 +119,14 @@ def test_approx_active_users_within_tolerance(spark):
         assert abs(est[k] - n) <= (1 if n < 10 else 0.1 * n)
 
 
+def test_approx_active_users_take_memory_by_users_not_by_tenants(spark):
+    events = spark.createDataFrame([("t", ""), ("t", "a"), ("t", "a"), ("u", None)], "tenant_id string, user_id string")
+    est = approx_daily_active_users(events.withColumn("event_date", F.lit("2025-04-01").cast("date")))
+    assert sorted((r.tenant_id, r.events, r.active_users_est) for r in est.collect()) == [("t", 3, 2), ("u", 1, 0)]
+    # Plain hash aggregates reserve the full size of a sketch for each group.
+    assert not re.search(r"(?<!Object)HashAggregate", est._jdf.queryExecution().executedPlan().toString())
+
+
 def test_upsert_matches_full_build_and_is_idempotent(spark, scratch):
     users = read_landed(spark, SRC, "user_records")
     path = f"{scratch}/users"
