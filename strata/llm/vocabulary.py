@@ -76,18 +76,21 @@ class WordCoder:
     def __init__(self) -> None:
         self.pattern = regex.compile(WORD_PATTERN)
         self.pieces = Remembered(self.encode_piece)
-        self.chunks = Remembered(self._encode_chunk)
+        self.chunks = Remembered(self._encode_chunk, 2 * self.pieces.limit)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        """Ids of a chunk; a piece is a chunk as well, so most words are remembered once only."""
         if chunk.isascii() and chunk.isalpha():
-            return self.pieces[chunk.lower()]
+            lower = chunk.lower()
+            return self.encode_piece(chunk) if lower == chunk else self.chunks[lower]
         if not chunk:
             return b""
         if max(chunk) < LATIN_END and chunk.isprintable() and "<|" not in chunk:
-            return b"".join(map(self.pieces.__getitem__, self.pattern.findall(chunk.lower())))
+            pieces = self.pattern.findall(chunk.lower())
+            return self.encode_piece(chunk) if pieces == [chunk] else b"".join(map(self.chunks.__getitem__, pieces))
         return self.encode_other(chunk)
 
     def encode_piece(self, piece: str) -> bytes:

@@ -115,3 +115,10 @@ def test_empty_tables(spark):
 
 def test_encode_and_decode_keeps_every_row(odd):
     assert encode_and_decode(odd).count() == odd.count()
+
+
+def test_words_are_remembered_once():
+    coder = LibraryCoder(tokenizer_spec())
+    ids = coder.encode("made up, Made 's")
+    assert sorted(coder.chunks) == ["'s", ",", "Made", "made", "up", "up,"] and not coder.pieces
+    assert ids == b"".join(map(coder.encode_piece, ["made", "up", ",", "made", "'s"]))
