@@ -12,8 +12,9 @@ from its count, so every word of the corpus is counted and none is cut off.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.staging import staged
-from strata.llm.word_numbers import CHUNK, Numbers, cut, lower_table
+from strata.llm.word_numbers import CHUNK, Numbers, cut, lower_table, split_numbered
 from strata.sources.landed import read_landed
 
 CLASSES = 64
@@ -62,9 +63,11 @@ class Model:
         return np.log((self.class_tokens + 1) / (self.class_tokens.sum() + CLASSES)).astype(np.float32)
 
 
-def class_of(word: bytes, own: dict[bytes, int]) -> int:
-    found = own.get(word)
-    return OWN_CLASSES + crc32(word[-ENDING:]) % (CLASSES - OWN_CLASSES) if found is None else found
+def classes_of(words: Collection[bytes], own: dict[bytes, int]) -> np.ndarray:
+    """The class of each word: its own if it is in ``own``, else that of its ending."""
+    ending = np.fromiter(map(crc32, [word[-ENDING:] for word in words]), np.int64, len(words))
+    found = np.fromiter(map(own.get, words, repeat(-1)), np.int64, len(words))
+    return np.where(found < 0, OWN_CLASSES + ending % (CLASSES - OWN_CLASSES), found)
 
 
 def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Numbers, np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,9 +76,8 @@ def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Numbers, n
     Before each text, and before each part of a very long one, stand the two tokens that precede it.
     """
     def number(rows: list, parts: list[bytes]) -> tuple[list, Numbers, np.ndarray, np.ndarray, np.ndarray]:
-        numbers = Numbers({START: 0, b"": 1})
-        words = numbers.of(SPACE.join(parts).split(SPACE))
-        words = words[words != 1]
+        numbers, words = split_numbered(SPACE.join([START, b"", *parts]), SPACE)
+        words = words[2:][words[2:] != 1]
         starts = np.flatnonzero(words == 0)
         predicted = np.ones(len(words), bool)
         for k in range(3):
@@ -116,7 +118,7 @@ def size_classes(words: DataFrame, own: dict[bytes, int]) -> tuple[np.ndarray, n
     """The tokens and the distinct words of each class."""
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = np.fromiter((class_of(w, own) for w in batch.column(0).to_pylist()), np.int64, batch.num_rows)
+            kind = classes_of(batch.column(0).to_pylist(), own)
             n = np.zeros(CLASSES, np.int64)
             np.add.at(n, kind, batch.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(n),
@@ -130,7 +132,7 @@ def size_classes(words: DataFrame, own: dict[bytes, int]) -> tuple[np.ndarray, n
 
 def features(numbers: Numbers, words: np.ndarray, at: np.ndarray, own: dict[bytes, int]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The class of each predicted token, and its feature rows."""
-    kind = np.fromiter((class_of(w, own) for w in numbers), np.int64, len(numbers))
+    kind = classes_of(numbers, own)
     row = numbers.checksums() % HASHED
     one, two = words[at - 1], words[at - 2]
     return kind[words[at]], [row[one], HASHED + row[two], 2 * HASHED + kind[one] * CLASSES + kind[two]]
@@ -146,6 +148,15 @@ def class_odds(weights: np.ndarray, bias: np.ndarray, rows: list[np.ndarray]) ->
     return odds, odds.sum(axis=1)
 
 
+def sum_by_row(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct feature rows, the sum of ``values`` (float32, an even number of columns) for each, and how many there were."""
+    order = np.argsort(row)
+    found, start, n = np.unique(row[order], return_index=True, return_counts=True)
+    # Two columns are added at a time, as one complex number, since the time goes by the number of columns.
+    pairs = values.take(order, axis=0).view(np.complex64)
+    return found, np.add.reduceat(pairs, start, axis=0).view(np.float32), n
+
+
 def learn(docs: DataFrame, model: Model) -> np.ndarray:
     """Feature weights after each task's gradient steps, averaged by how often a task saw the feature."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -162,9 +173,7 @@ def learn(docs: DataFrame, model: Model) -> np.ndarray:
                 miss /= -total[:, None]
                 miss[np.arange(len(miss)), kind[i:i + STEP]] += 1
                 for row in part:
-                    order = np.argsort(row)
-                    found, start, n = np.unique(row[order], return_index=True, return_counts=True)
-                    slope = np.add.reduceat(miss.take(order, axis=0), start, axis=0)
+                    found, slope, n = sum_by_row(miss, row)
                     squares[found] += (slope * slope).sum(axis=1)
                     weights[found] += RATE * slope / np.sqrt(squares[found])[:, None]
                     seen[found] += n
@@ -209,7 +218,7 @@ def score_parts(docs: DataFrame, model: Model) -> DataFrame:
             for i in range(0, len(at), STEP):
                 odds, total = class_odds(model.weights, bias, [r[i:i + STEP] for r in rows])
                 chance[i:i + STEP] = np.log10(odds[np.arange(len(odds)), kind[i:i + STEP]] / total)
-            count = np.fromiter((model.known.get(w, 0) for w in numbers), np.int64, len(numbers))[words[at]]
+            count = np.fromiter(map(model.known.get, numbers, repeat(0)), np.int64, len(numbers))[words[at]]
             context = np.bincount(owner, chance - size[kind], len(docs))
             common = np.bincount(owner, np.log10(count + 1.0), len(docs))
             n, known = np.bincount(owner, minlength=len(docs)), np.bincount(owner, count > 0, len(docs)).astype(np.int64)

@@ -7,10 +7,12 @@ megabytes of text at a time, so its memory doesn't depend on the table or on its
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ class Numbers(dict):
 
     def checksums(self, start: int = 0) -> np.ndarray:
         """The CRC-32 of each numbered word, continued from ``start``."""
-        return np.fromiter((crc32(word, start) for word in self), np.int64, len(self))
+        return np.fromiter(map(crc32, self, repeat(start)), np.int64, len(self))
 
     def take(self, numbers: np.ndarray) -> pa.Array:
         """The words with these numbers."""
@@ -45,6 +47,13 @@ class Numbers(dict):
         return pa.array([words[i] for i in used], pa.binary()).cast(pa.string()).take(pa.array(place))
 
 
+def split_numbered(text: bytes, separator: bytes) -> tuple[Numbers, np.ndarray]:
+    """The distinct words of a text, numbered in the order in which they first come, and the number of each of its words."""
+    words = pc.split_pattern(pa.array([text], pa.large_binary()), separator).values.dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Numbers(zip(distinct, range(len(distinct)), strict=True)), words.indices.to_numpy().astype(np.int64)
+
+
 def lower_table(separators: Iterable[int], into: bytes) -> bytes:
     """A table for ``bytes.translate`` that lowers A-Z and turns each separator into one byte."""
     table = bytearray(range(256))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from strata.llm import collocations, language_model
 from strata.llm.collocations import PHRASES_SQL, mine_phrases, run_phrases
 from strata.llm.language_model import score_texts
 from strata.llm.lexical_search import SEARCH_SQL, run_search, search
+from strata.llm.word_numbers import split_numbered
 from tests.conftest import DATA_ROOT, sf_dir
 
 SCHEMA = "doc_id long, lang string, text string, score string, row string, item string"
@@ -130,3 +132,17 @@ def test_long_texts_are_read_in_parts(monkeypatch):
                             for at, i in zip(places, owner, strict=True)])
     assert phrases[0] == phrases[1] and predictions[0] == predictions[1]
     assert predictions[0][0] == (0, b"one", b"\n", b"\n") and len(predictions[0]) == 6 + 30 + 1 + 4
+
+
+def test_words_are_numbered_as_they_come():
+    for text in (b"b a  b c a ", b"", b"one"):
+        numbers, words = split_numbered(text, b" ")
+        assert [list(numbers)[i] for i in words] == text.split(b" ")
+        assert list(numbers) == list(dict.fromkeys(text.split(b" "))) and list(numbers.values()) == list(range(len(numbers)))
+
+
+def test_sums_by_feature_row():
+    values = np.arange(24, dtype=np.float32).reshape(6, 4)
+    found, sums, n = language_model.sum_by_row(values, np.array([7, 2, 7, 9, 2, 7]))
+    assert found.tolist() == [2, 7, 9] and n.tolist() == [2, 3, 1]
+    assert sums.tolist() == [(values[1] + values[4]).tolist(), (values[0] + values[2] + values[5]).tolist(), values[3].tolist()]
